@@ -67,15 +67,23 @@ def centroid_cumulative(centroids: Column) -> Column:
         lambda acc, c: F.concat(acc, F.array(F.element_at(acc, -1) + c.getField("weight"))))
 
 
-def digest_knots(centroids: Column, vmin: Column, vmax: Column) -> tuple[Column, Column]:
-    """Knot ranks and values: (0, vmin), each centroid at its mid-rank, (n, vmax)."""
-    cum = centroid_cumulative(centroids)
-    n = F.element_at(cum, -1)
-    mids = F.transform(centroids, lambda c, i: F.get(cum, i + 1) - c.getField("weight") / 2)
-    ranks = F.concat(F.array(F.lit(0.0)), mids, F.array(n))
-    values = F.concat(F.array(vmin), F.transform(centroids, lambda c: c.getField("mean")),
-                      F.array(vmax))
-    return ranks, values
+def with_digest_knots(df, centroids: str = "centroids", vmin: str = "vmin",
+                     vmax: str = "vmax", prefix: str = "_k") -> "DataFrame":
+    """Add knot arrays ``{prefix}_ranks`` and ``{prefix}_values`` to ``df``.
+
+    Knots are (0, vmin), each centroid at its mid-rank (running weight minus
+    half its own), and (n, vmax).  They are staged as columns so later array
+    expressions reference them instead of recomputing them per element.
+    """
+    cum = f"{prefix}_cum"
+    staged = df.withColumn(cum, centroid_cumulative(F.col(centroids)))
+    mids = F.transform(F.col(centroids),
+                       lambda c, i: F.get(F.col(cum), i + 1) - c.getField("weight") / 2)
+    ranks = F.concat(F.array(F.lit(0.0)), mids, F.array(F.element_at(F.col(cum), -1)))
+    values = F.concat(F.array(F.col(vmin)), F.transform(F.col(centroids), lambda c: c.getField("mean")),
+                      F.array(F.col(vmax)))
+    return (staged.withColumn(f"{prefix}_ranks", ranks)
+            .withColumn(f"{prefix}_values", values).drop(cum))
 
 
 def interpolate_knots(ranks: Column, values: Column, rank: Column,
@@ -91,21 +99,21 @@ def interpolate_knots(ranks: Column, values: Column, rank: Column,
     return F.least(F.greatest(val, vmin), vmax)
 
 
-def digest_quantiles(centroids: Column, vmin: Column, vmax: Column, grid=None) -> Column:
-    """Quantile values of a digest at each grid probability.
+def with_digest_quantiles(df, out: str = "quantiles", grid=None, centroids: str = "centroids",
+                          vmin: str = "vmin", vmax: str = "vmax", p_col: str | None = None):
+    """Add the digest's interpolated quantiles.
 
-    The value at probability p interpolates linearly at rank p*n between the
-    knots (0, vmin), every centroid at its mid-rank, and (n, vmax), clamped to
-    [vmin, vmax].  Runs as array expressions on the JVM.
+    With ``p_col`` the result is the value at that row's probability; else an
+    array over the grid.  The value at p interpolates linearly at rank p*n
+    over the knots and is clamped to [vmin, vmax].  Runs as JVM array
+    expressions, one pass per row.
     """
-    ranks, values = digest_knots(centroids, vmin, vmax)
-    n = F.element_at(ranks, -1)
-    return F.transform(grid_literal(grid),
-                       lambda p: interpolate_knots(ranks, values, p * n, vmin, vmax))
-
-
-def digest_quantile_at(centroids: Column, vmin: Column, vmax: Column, p: Column) -> Column:
-    """Interpolated value of a digest at one probability column."""
-    ranks, values = digest_knots(centroids, vmin, vmax)
+    staged = with_digest_knots(df, centroids, vmin, vmax, prefix="_dq")
+    ranks, values = F.col("_dq_ranks"), F.col("_dq_values")
     n = F.element_at(ranks, -1)
-    return interpolate_knots(ranks, values, p * n, vmin, vmax)
+    lo, hi = F.col(vmin), F.col(vmax)
+    if p_col is not None:
+        expr = interpolate_knots(ranks, values, F.col(p_col) * n, lo, hi)
+    else:
+        expr = F.transform(grid_literal(grid), lambda p: interpolate_knots(ranks, values, p * n, lo, hi))
+    return staged.withColumn(out, expr).drop("_dq_ranks", "_dq_values")

@@ -53,7 +53,7 @@ class VersionedTable:
     """A table published in whole-partition versions.
 
     Data files live under ``root/data/<partition columns>/version=<id>``; a
-    small ``root/_versions`` table lists committed (partition, version) pairs.
+    small ``root/versions`` table lists committed (partition, version) pairs.
     Writers add a new version of each partition they change and only then
     append its entry, so a failed write changes nothing and readers keep
     seeing the previous version until the new one is published.  One writer
@@ -67,7 +67,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_cols = list(partition_cols)
         self.data_path = f"{self.root}/data"
-        self.manifest_path = f"{self.root}/_versions"
+        self.manifest_path = f"{self.root}/versions"
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.manifest_path)
