@@ -188,3 +188,8 @@ def build_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = baseline_store(spark, data_dir, "build")
     store.upsert(batch, BASELINE_KEY)
     return to_baselines(monthly)
+
+
+def missing_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days without any stored daily digest, per model and tile."""
+    return missing_days(tables.day_digests(spark, data_dir))

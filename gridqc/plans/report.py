@@ -143,14 +143,16 @@ def totals(report: DataFrame) -> DataFrame:
                  F.count_if(F.col("no_of_total_violations") > 0).alias("n_flagged")))
 
 
-RANK_ORDER = [F.desc("no_of_total_violations"), F.asc("model"), F.asc("period"),
-              F.asc("reference_month"), F.asc("id_string")]
+def rank_order():
+    """Most violations first; ties by model, period, reference month and key."""
+    return [F.desc("no_of_total_violations"), F.asc("model"), F.asc("period"),
+            F.asc("reference_month"), F.asc("id_string")]
 
 
 def top_violations(report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with most violations, ties broken by model, period, month and key."""
-    top = report.orderBy(*RANK_ORDER).limit(k)
-    w = Window.orderBy(*RANK_ORDER)
+    top = report.orderBy(*rank_order()).limit(k)
+    w = Window.orderBy(*rank_order())
     return top.withColumn("rank", F.row_number().over(w)).select(
         "rank", "model", "period", "reference_month", "id_string", "no_of_violations_left",
         "no_of_violations_right", "no_of_total_violations")
@@ -158,7 +160,7 @@ def top_violations(report: DataFrame, k: int = 10) -> DataFrame:
 
 def violations_page(report: DataFrame, position: int = 3, size: int = 1) -> DataFrame:
     """Rows at 0-based ``position`` of the ranked report, for spot checks."""
-    return report.orderBy(*RANK_ORDER).offset(position).limit(size).select(
+    return report.orderBy(*rank_order()).offset(position).limit(size).select(
         "model", "period", "reference_month", "id_string", "no_of_total_violations",
         "fence_low", "fence_high")
 

@@ -78,6 +78,9 @@ class VersionedTable:
 
     def current_versions(self) -> DataFrame:
         m = self.spark.read.schema(self._manifest_schema()).parquet(self.manifest_path)
+        if not self.partition_cols:
+            # A snapshot table: the newest version replaces the whole table.
+            return m.agg(F.max("version").alias("version"))
         return m.groupBy(*self.partition_cols).agg(F.max("version").alias("version"))
 
     def read(self) -> DataFrame:
@@ -97,10 +100,14 @@ class VersionedTable:
         (df.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
          .write.mode("append").partitionBy(*self.partition_cols, "version")
          .parquet(self.data_path))
-        written = (self.spark.read.parquet(self.data_path)
-                   .where(F.col("version") == version)
-                   .select(*[F.col(c).cast(self.schema[c].dataType) for c in self.partition_cols])
-                   .distinct().withColumn("version", F.lit(version)))
+        if self.partition_cols:
+            written = (self.spark.read.parquet(self.data_path)
+                       .where(F.col("version") == version)
+                       .select(*[F.col(c).cast(self.schema[c].dataType)
+                                 for c in self.partition_cols])
+                       .distinct().withColumn("version", F.lit(version)))
+        else:
+            written = self.spark.createDataFrame([(version,)], self._manifest_schema())
         written.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
 
