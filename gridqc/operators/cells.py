@@ -28,16 +28,18 @@ def copy_order(value: str = "value", ingested_at: str = "ingested_at",
 
 
 def latest_copies(df: DataFrame, payload: list[str], group_extra: list[str] | None = None,
-                  count_copies: bool = False, use_path: bool = True) -> DataFrame:
+                  count_copies: bool = False, use_path: bool = True,
+                  tie_break: list[Column] | None = None) -> DataFrame:
     """One row per cell: the copy with the latest ``ingested_at``, then larger value.
 
     Runs as a single hash aggregate on the cell key.  ``min(struct)`` is a
     declarative aggregate, so exact repeats collapse map-side before the
     shuffle, and the full cell key spreads a hot variable over all tasks.
     ``group_extra`` adds columns that depend only on the cell (such as a
-    period) so later steps need no recomputation.
+    period) so later steps need no recomputation.  ``tie_break`` adds sort
+    fields after the standard ones, for copies that agree on all of them.
     """
-    order = copy_order(path="path" if use_path else None)
+    order = copy_order(path="path" if use_path else None) + list(tie_break or [])
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     fields += [F.col(c).alias(c) for c in payload]
     keys = CELL_KEY + (group_extra or [])
@@ -52,9 +54,14 @@ def latest_copies(df: DataFrame, payload: list[str], group_extra: list[str] | No
 
 
 def deduplicate_cells(grid: DataFrame) -> DataFrame:
-    """One row per cell with all columns of its chosen copy and ``n_copies``."""
+    """One row per cell with all columns of its chosen copy and ``n_copies``.
+
+    Copies equal in ingestion time, value and path may still differ in
+    ``units``; the copy that has units wins, then the smaller text.
+    """
     payload = ["value", "units", "path", "ingested_at"]
-    return latest_copies(grid, payload, count_copies=True).select(
+    units_first = [F.col("units").isNull(), F.col("units")]
+    return latest_copies(grid, payload, count_copies=True, tie_break=units_first).select(
         *CELL_KEY, "value", "units", "path", "ingested_at", "n_copies")
 
 

@@ -1,4 +1,5 @@
--- One row per cell: latest ingested_at, then larger value (missing lowest), then smaller path.
+-- One row per cell: latest ingested_at, then larger value (missing lowest), then smaller path;
+-- copies equal in all of those prefer present units, then the smaller units text.
 SELECT model, collection, variable, time, level, lat, lon, value, units, path, ingested_at,
        n_copies
 FROM (
@@ -6,7 +7,7 @@ FROM (
            row_number() OVER (w ORDER BY ingested_at DESC,
                CASE WHEN value IS NULL OR isnan(value) THEN 1 ELSE 0 END,
                CASE WHEN value IS NULL OR isnan(value) THEN 0 ELSE value END DESC,
-               path) AS rn
+               path, units IS NULL, units) AS rn
     FROM grid_values
     WINDOW w AS (PARTITION BY model, collection, variable, time, level, lat, lon)
 )
