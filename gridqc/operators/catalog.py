@@ -23,16 +23,19 @@ def catalog_exclusions(catalog: DataFrame) -> DataFrame:
 def apply_catalog(grid: DataFrame, catalog: DataFrame, with_cadence: bool = False) -> DataFrame:
     """Keep rows of whitelisted collections and drop each model's excluded variables.
 
-    Matching is exact and case-sensitive.  Both lookups are broadcast after a
-    size check, so the filter runs map-side without shuffling the grid.  With
+    Matching is exact and case-sensitive.  The catalog (one row per model)
+    is broadcast after a size check and both tests run as array lookups in
+    the same map-side filter, so the grid is never shuffled.  With
     ``with_cadence`` the model's cadence (``day`` or ``month``) is attached.
     """
-    allowed = catalog_collections(catalog)
+    cols = ["model", F.col("collections").alias("_allowed"), F.col("excluded").alias("_excluded")]
     if with_cadence:
-        allowed = allowed.join(catalog.select("model", "cadence"), "model")
-    kept = grid.join(small_side(allowed), ["model", "collection"],
-                     "inner" if with_cadence else "left_semi")
-    return kept.join(small_side(catalog_exclusions(catalog)), ["model", "variable"], "left_anti")
+        cols.append("cadence")
+    lookup = small_side(catalog.select(*cols))
+    kept = grid.join(lookup, "model").where(
+        F.array_contains("_allowed", F.col("collection"))
+        & ~F.coalesce(F.array_contains("_excluded", F.col("variable")), F.lit(False)))
+    return kept.drop("_allowed", "_excluded")
 
 
 QUARANTINE_REASONS = ["unknown_model", "off_catalog", "excluded", "bad_coordinate",

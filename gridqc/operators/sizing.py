@@ -6,21 +6,44 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Default ceiling for broadcasting a side: small lookup tables (catalogs,
-# strata, per-slice fences) stay far below it; anything larger is joined by
+# Default ceilings for broadcasting a side: small lookup tables (catalogs,
+# strata, per-slice fences) stay far below them; anything larger is joined by
 # shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Elements assumed per array or map when estimating a row's width.
+ASSUMED_ELEMENTS = 32
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
+def row_bytes(dtype: T.DataType) -> int:
+    """Generous width of one value of ``dtype`` in a broadcast hash table."""
+    if isinstance(dtype, T.StructType):
+        return 8 + sum(row_bytes(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return 16 + ASSUMED_ELEMENTS * row_bytes(dtype.elementType)
+    if isinstance(dtype, T.MapType):
+        return 16 + ASSUMED_ELEMENTS * (row_bytes(dtype.keyType) + row_bytes(dtype.valueType))
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 48
+    return 8
 
-    Beyond the bound the DataFrame is returned unchanged, so Spark plans a
-    shuffle join, with adaptive execution splitting skewed partitions.
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it small.
+
+    The row bound is the smaller of ``max_rows`` and ``max_bytes`` divided by
+    a generous estimate of the row width, so wide rows (quantile arrays)
+    get a lower row limit.  The count stops at the bound, so checking a
+    large side costs no more than reading that many rows.  Beyond the bound
+    the DataFrame is returned unchanged and Spark plans a shuffle join, with
+    adaptive execution splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = max(1, min(max_rows, max_bytes // row_bytes(df.schema)))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: list[str],

@@ -183,9 +183,16 @@ def assemble(rows: DataFrame, keys: list[str], compression: int = DEFAULT_COMPRE
                     "total_weight", "vmin", "vmax", F.col("centroids").cast(CENTROIDS)))
 
 
-def _salt_levels(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(math.ceil(math.sqrt(parts))) if parts > 64 else 1
+def _salt_levels(partial: DataFrame) -> int:
+    """Merge fan-in for partial centroids: about the square root of the producing tasks.
+
+    Each task emits at most ``compression`` centroids per key, so a key seen
+    by P tasks has up to ``compression * P`` rows.  Merging first within
+    sqrt(P) salt groups and then across them keeps every merge task near
+    ``compression * sqrt(P)`` rows, however hot the key.
+    """
+    parts = partial.rdd.getNumPartitions()
+    return int(math.ceil(math.sqrt(parts))) if parts > 16 else 1
 
 
 def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
@@ -214,7 +221,7 @@ def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
         src = src.withColumn(weight_col, F.col(weight_col).cast("double"))
     fn = partial_digest_function(keys, value_col, weight_col, compression)
     partial = src.mapInArrow(fn, out_schema)
-    levels = salt if salt is not None else _salt_levels(df)
+    levels = salt if salt is not None else _salt_levels(partial)
     if levels > 1:
         partial = compress_rows(partial.withColumn("_salt", F.pmod(F.col("_part"), F.lit(levels))),
                                 keys + ["_salt"], compression)

@@ -166,6 +166,15 @@ def salvage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (F.when(F.col("n_usable") == 0, F.lit("skip"))
               .when(F.col("n_usable") < F.col("n_digests"), F.lit("partial")).otherwise(F.lit("ok")))
     out = out.withColumn("status", status)
-    for r in out.where(F.col("status") == "skip").select("digest_path").toLocalIterator():
-        log.warning("skipping unusable digest payload %s", r.digest_path)
+    skipped = out.where(F.col("status") == "skip").select("digest_path", "n_digests")
+    # Executors log the skipped payloads, so the list never passes through the driver.
+    skipped.foreachPartition(_log_skipped)
     return out
+
+
+def _log_skipped(rows) -> None:
+    import logging as _logging
+    logger = _logging.getLogger("gridqc")
+    for r in rows:
+        logger.warning("skipping unusable digest payload %s (%d digests)", r.digest_path,
+                       r.n_digests)
