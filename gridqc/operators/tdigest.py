@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,16 +171,62 @@ def compress_rows(rows: DataFrame, keys: list[str], compression: int = DEFAULT_C
     return g.select(*keys, mean.alias("mean"), "weight", "cmin", "cmax")
 
 
+END_PIECE = 1.0
+
+
+def split_run_ends(centroids: Column, compression: int) -> Column:
+    """Split a small piece off each end of a repeated value's run of centroids.
+
+    ``centroids`` holds (mean, weight, pure) structs in ascending mean, where
+    ``pure`` marks a centroid of one distinct value.  Quantiles interpolate
+    between centroid mid-ranks, so a heavy pure centroid next to a different
+    value would start the climb to that value half its weight too early.
+    Carving a piece of weight ``min(1, weight / 3)`` off the side that
+    borders another value keeps the run flat up to its last point.  The
+    pieces carry the same mean, so weights and means are unchanged; when the
+    pieces would push the digest past ``compression`` centroids, it is left
+    as it was.  Returns (mean, weight) structs.
+    """
+    n = F.size(centroids)
+
+    def expand(c, i):
+        mean, weight = c.getField("mean"), c.getField("weight")
+        piece = F.least(F.lit(END_PIECE), weight / 3)
+        cut = c.getField("pure") & (weight > piece * 3)
+        head = cut & (i > 0) & (F.get(centroids, i - 1).getField("mean") != mean)
+        tail = cut & (i < n - 1) & (F.get(centroids, i + 1).getField("mean") != mean)
+        rest = weight - F.when(head, piece).otherwise(0.0) - F.when(tail, piece).otherwise(0.0)
+
+        def one(w):
+            return F.array(F.struct(mean.alias("mean"), w.alias("weight")))
+        empty = F.array().cast(CENTROIDS)
+        return F.concat(F.when(head, one(piece)).otherwise(empty), one(rest),
+                        F.when(tail, one(piece)).otherwise(empty))
+
+    split = F.flatten(F.transform(centroids, expand))
+    plain = F.transform(centroids, lambda c: F.struct(c.getField("mean").alias("mean"),
+                                                      c.getField("weight").alias("weight")))
+    return F.when(F.size(split) <= F.lit(compression), split).otherwise(plain)
+
+
+def _collected() -> Column:
+    """Compressed rows of a key as (mean, weight, pure) structs in ascending mean."""
+    pure = F.col("cmin") == F.col("cmax")
+    return F.array_sort(F.collect_list(F.struct(F.col("mean").alias("mean"),
+                                                 F.col("weight").alias("weight"),
+                                                 pure.alias("pure"))))
+
+
 def assemble(rows: DataFrame, keys: list[str], compression: int = DEFAULT_COMPRESSION) -> DataFrame:
     """Collect compressed centroid rows into one digest row per key."""
     return (rows.groupBy(*keys)
             .agg(F.sum("weight").alias("total_weight"),
                  F.min("cmin").alias("vmin"), F.max("cmax").alias("vmax"),
-                 F.array_sort(F.collect_list(F.struct(F.col("mean").alias("mean"),
-                                                      F.col("weight").alias("weight"))))
-                 .alias("centroids"))
+                 _collected().alias("centroids"))
             .select(*keys, F.lit(compression).cast("int").alias("compression"),
-                    "total_weight", "vmin", "vmax", F.col("centroids").cast(CENTROIDS)))
+                    "total_weight", "vmin", "vmax",
+                    split_run_ends(F.col("centroids"), compression).cast(CENTROIDS)
+                    .alias("centroids")))
 
 
 def _salt_levels(partial: DataFrame) -> int:
@@ -256,8 +302,8 @@ def merge_digests(digests: DataFrame, keys: list[str], compression: int = DEFAUL
         aggs.append(F.count(F.lit(1)).alias(count_col))
     stats = d.groupBy(*keys).agg(*aggs)
     merged = compress_rows(centroid_rows(d, keys), keys, compression)
-    cents = (merged.groupBy(*keys)
-             .agg(F.array_sort(F.collect_list(F.struct("mean", "weight"))).alias("centroids")))
+    cents = (merged.groupBy(*keys).agg(_collected().alias("_c"))
+             .select(*keys, split_run_ends(F.col("_c"), compression).alias("centroids")))
     out = join_on_keys(stats, cents, keys, "inner", null_safe=tuple(k for k in keys if k == "level"))
     extra = [count_col] if count_col else []
     return out.select(*keys, *extra, F.lit(compression).cast("int").alias("compression"),
