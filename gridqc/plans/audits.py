@@ -167,14 +167,15 @@ def salvage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("n_usable") < F.col("n_digests"), F.lit("partial")).otherwise(F.lit("ok")))
     out = out.withColumn("status", status)
     skipped = out.where(F.col("status") == "skip").select("digest_path", "n_digests")
+
     # Executors log the skipped payloads, so the list never passes through the driver.
-    skipped.foreachPartition(_log_skipped)
+    # A local function is shipped by value, so workers need no gridqc install.
+    def log_skipped(rows) -> None:
+        import logging as worker_logging
+        logger = worker_logging.getLogger("gridqc")
+        for r in rows:
+            logger.warning("skipping unusable digest payload %s (%d digests)", r.digest_path,
+                           r.n_digests)
+
+    skipped.foreachPartition(log_skipped)
     return out
-
-
-def _log_skipped(rows) -> None:
-    import logging as _logging
-    logger = _logging.getLogger("gridqc")
-    for r in rows:
-        logger.warning("skipping unusable digest payload %s (%d digests)", r.digest_path,
-                       r.n_digests)
