@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridqc.functions.time import utc_date, utc_month
 from gridqc.operators.catalog import apply_catalog
-from gridqc.operators.cells import latest_copies
+from gridqc.operators.cells import latest_copies, latest_values
 from gridqc.operators.strata import assign_strata
 
 
@@ -32,8 +32,8 @@ def slice_cells(grid: DataFrame, catalog: DataFrame, strata: DataFrame | None,
     """Catalog-filtered, de-duplicated cells, each joined to every stratum it lies in.
 
     Steps: broadcast catalog filter (map-side); optional row filter and
-    ``cadence`` restriction; one hash aggregate on the cell key that keeps
-    the latest copy; broadcast range join to the strata.  De-duplication
+    ``cadence`` restriction; one exchange on the cell key and hash aggregates
+    that keep the latest copy; broadcast range join to the strata.  De-duplication
     comes before the strata join so a cell on a band edge is counted once
     in each of its two bands.
     """
@@ -49,7 +49,10 @@ def slice_cells(grid: DataFrame, catalog: DataFrame, strata: DataFrame | None,
     for name, expr in (extra or {}).items():
         g = g.withColumn(name, expr)
         extra_cols.append(name)
-    cells = latest_copies(g, list(payload), group_extra=extra_cols, use_path=False)
+    if tuple(payload) == ("value",):
+        cells = latest_values(g, group_extra=extra_cols)
+    else:
+        cells = latest_copies(g, list(payload), group_extra=extra_cols, use_path=False)
     if strata is None:
         return cells
     return assign_strata(cells, strata)
