@@ -53,42 +53,6 @@ def latest_copies(df: DataFrame, payload: list[str], group_extra: list[str] | No
     return out.select(*cols)
 
 
-def _normalised(c: Column) -> Column:
-    """The same double with -0.0 as 0.0 and one NaN, so equal keys hash alike."""
-    return F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
-
-
-def latest_values(df: DataFrame, group_extra: list[str] | None = None,
-                  value: str = "value", ingested_at: str = "ingested_at") -> DataFrame:
-    """One ``value`` per cell: the copy with the latest ``ingested_at``, then the larger value.
-
-    Missing copies (NULL or NaN) rank lowest; among missing copies NULL wins,
-    as in :func:`latest_copies`.  Runs as two hash aggregates over a single
-    exchange on the cell key: the first reduces each (cell, ingestion time)
-    to its best value, the second takes the value of the latest ingestion
-    time with ``max_by``.  Every buffer is fixed-width, so no sort is needed,
-    and the full cell key spreads a hot variable over all tasks.  Float key
-    columns are normalised first so that the exchange and the grouping agree
-    on -0.0 and NaN.  ``group_extra`` adds columns that depend only on the
-    cell (such as a period).
-    """
-    keys = CELL_KEY + list(group_extra or [])
-    v = F.col(value)
-    normalised = df.select(*[(_normalised(F.col(k)).alias(k) if k in ("level", "lat", "lon")
-                              else F.col(k)) for k in keys], v, F.col(ingested_at))
-    per_time = (normalised.repartition(*CELL_KEY)
-                .groupBy(*keys, ingested_at)
-                .agg(F.max(F.when(~is_missing(v), v)).alias("_best"),
-                     F.max(v.isNull().cast("int")).alias("_null"),
-                     F.max(F.isnan(v).cast("int")).alias("_nan")))
-    latest = per_time.groupBy(*keys).agg(
-        *[F.max_by(c, ingested_at).alias(c) for c in ("_best", "_null", "_nan")])
-    picked = (F.when(F.col("_best").isNotNull(), F.col("_best"))
-              .when(F.col("_null") == 1, F.lit(None).cast("double"))
-              .otherwise(F.lit(float("nan"))))
-    return latest.select(*keys, picked.alias(value))
-
-
 def deduplicate_cells(grid: DataFrame) -> DataFrame:
     """One row per cell with all columns of its chosen copy and ``n_copies``.
 
