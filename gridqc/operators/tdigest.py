@@ -139,6 +139,33 @@ cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 # ------------------------------------------------------------------ Spark side
 
+def _float_keys(df: DataFrame, keys: list[str]) -> list[str]:
+    return [k for k in keys if isinstance(df.schema[k].dataType, (T.DoubleType, T.FloatType))]
+
+
+def _as_text_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, dict[str, T.DataType]]:
+    """Replace floating-point key columns by their exact text form.
+
+    Spark normalises NaN and -0.0 in float window keys but not in aggregate
+    keys, so a window and the aggregates after it would each shuffle again.
+    As text (which casts back exactly) the keys let one exchange serve the
+    window, the bucket aggregate and the final collect.
+    """
+    floats = {k: df.schema[k].dataType for k in _float_keys(df, keys)}
+    if not floats:
+        return df, floats
+    return df.select(*[(F.col(c).cast("string").alias(c) if c in floats else F.col(c))
+                       for c in df.columns]), floats
+
+
+def _from_text_keys(df: DataFrame, floats: dict[str, T.DataType]) -> DataFrame:
+    if not floats:
+        return df
+    return df.select(*[(F.col(c).cast(floats[c]).alias(c) if c in floats else F.col(c))
+                       for c in df.columns])
+
+
+
 def bucket_column(cum, weight, total, compression: int):
     """SQL form of the logit-scale bucket of a point or centroid."""
     n_eff = F.greatest(total, F.lit(1.0))
@@ -257,7 +284,9 @@ def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
         w = F.col(weight_col) if weight_col else F.lit(1.0)
         rows = src.select(*keys, F.col(value_col).alias("mean"), w.cast("double").alias("weight"),
                           F.col(value_col).alias("cmin"), F.col(value_col).alias("cmax"))
-        return assemble(compress_rows(rows, keys, compression), keys, compression)
+        rows, floats = _as_text_keys(rows, keys)
+        return _from_text_keys(assemble(compress_rows(rows, keys, compression), keys, compression),
+                               floats)
     if method != "partial":
         raise ValueError(f"unknown digest method {method!r}")
     key_fields = [src.schema[k] for k in keys]
@@ -268,11 +297,12 @@ def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
     fn = partial_digest_function(keys, value_col, weight_col, compression)
     partial = src.mapInArrow(fn, out_schema)
     levels = salt if salt is not None else _salt_levels(partial)
+    partial, floats = _as_text_keys(partial, keys)
     if levels > 1:
         partial = compress_rows(partial.withColumn("_salt", F.pmod(F.col("_part"), F.lit(levels))),
                                 keys + ["_salt"], compression)
     merged = compress_rows(partial.select(*keys, *ROW_FIELDS), keys, compression)
-    return assemble(merged, keys, compression)
+    return _from_text_keys(assemble(merged, keys, compression), floats)
 
 
 def centroid_rows(digests: DataFrame, keys: list[str]) -> DataFrame:
@@ -301,9 +331,11 @@ def merge_digests(digests: DataFrame, keys: list[str], compression: int = DEFAUL
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     stats = d.groupBy(*keys).agg(*aggs)
-    merged = compress_rows(centroid_rows(d, keys), keys, compression)
-    cents = (merged.groupBy(*keys).agg(_collected().alias("_c"))
-             .select(*keys, split_run_ends(F.col("_c"), compression).alias("centroids")))
+    rows, floats = _as_text_keys(centroid_rows(d, keys), keys)
+    merged = compress_rows(rows, keys, compression)
+    cents = _from_text_keys(
+        merged.groupBy(*keys).agg(_collected().alias("_c"))
+        .select(*keys, split_run_ends(F.col("_c"), compression).alias("centroids")), floats)
     out = join_on_keys(stats, cents, keys, "inner", null_safe=tuple(k for k in keys if k == "level"))
     extra = [count_col] if count_col else []
     return out.select(*keys, *extra, F.lit(compression).cast("int").alias("compression"),
