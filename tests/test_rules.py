@@ -176,3 +176,17 @@ def test_versioned_upsert_keeps_absent_keys(spark, tmp_path):
 
 def test_grid_has_29_points():
     assert len(QUANTILE_GRID) == 29 and QUANTILE_GRID == sorted(QUANTILE_GRID)
+
+
+def test_compaction_verifies_then_drops_its_own_folder(spark, tmp_path):
+    from gridqc.plans.maintenance import compact
+    from gridqc.sinks import path_exists
+    rows = [(f"p{i % 7}", i % 3, float(i)) for i in range(500)] + [("p0", 0, 0.0)] * 3
+    small = str(tmp_path / "small")
+    spark.createDataFrame(rows, "path string, k int, v double").repartition(25).write.parquet(small)
+    source = spark.read.parquet(small)
+    copy = compact(spark, source, str(tmp_path / "big"), sort_cols=("path", "k"),
+                   rows_per_file=200, drop_source_path=small)
+    assert sorted(tuple(r) for r in copy.collect()) == sorted(rows)
+    assert len(list((tmp_path / "big").glob("*.parquet"))) <= 3
+    assert not path_exists(spark, small)
