@@ -56,5 +56,7 @@ def slice_cells(grid: DataFrame, catalog: DataFrame, strata: DataFrame | None,
 
 
 def day_or_month_filter(date: dt.date) -> Column:
-    """Rows of a check date: its UTC day for day-cadence models, its month otherwise."""
-    return (F.col("cadence") != "day") | (utc_date(F.col("time")) == F.lit(date))
+    """Rows of a check date: its UTC day for day-cadence models, its UTC month otherwise."""
+    day = utc_date(F.col("time"))
+    return F.when(F.col("cadence") == "day", day == F.lit(date)).otherwise(
+        F.trunc(day, "month") == F.lit(date.replace(day=1)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridqc.functions.keys import KEY, slice_id
-from gridqc.functions.time import add_months, as_date, first_of_month
+from gridqc.functions.time import add_months, as_date, first_of_month, utc_month
 from gridqc.operators.checks import (attach_quantiles, count_violations, fences_by_data_month)
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.session import table_path
@@ -61,7 +61,8 @@ def violation_report_frame(grid: DataFrame, catalog: DataFrame, strata: DataFram
 
     Day-cadence models use the rows of the date's UTC day, month-cadence
     models the whole month; every period meets the months 13, 12 and 11
-    before it.  ``grid`` should already be limited to the date's month.
+    before it.  Limiting ``grid`` to the date's month at the scan (as the
+    jobs do) lets Parquet skip the other months.
     """
     d = as_date(date)
     m0 = first_of_month(d)
@@ -76,6 +77,7 @@ def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
     """Reports for every day of a month (day cadence) or the month once (month cadence)."""
     m0 = first_of_month(as_date(month))
     cells = slice_cells(grid, catalog, strata, period_rule="cadence",
+                        row_filter=utc_month(F.col("time")) == F.lit(m0),
                         extra={"data_month": F.lit(m0)})
     return _report(cells, baselines, with_quantiles)
 
