@@ -105,3 +105,14 @@ def attach_quantiles(report: DataFrame, baselines: DataFrame) -> DataFrame:
 
 def with_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id_string", slice_id())
+
+
+def incomplete_rows(df: DataFrame) -> DataFrame:
+    """Rows with a missing field: any column NULL, or a floating-point column NaN."""
+    from functools import reduce
+    from pyspark.sql import types as T
+    tests = [(F.col(f.name).isNull() | F.isnan(f.name))
+             if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name).isNull()
+             for f in df.schema.fields]
+    return df.where(reduce(lambda a, b: a | b, tests))
+

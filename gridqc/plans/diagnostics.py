@@ -483,6 +483,16 @@ def priority_violations(spark: SparkSession, data_dir: str, date="2024-02-15") -
                       F.coalesce("n_outside", F.lit(0)).cast("long").alias("n_outside"))
 
 
+def incomplete_report_rows(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataFrame:
+    """Rows of a date's violation report with a missing field (NULL, or NaN in a double).
+
+    A slice whose baseline curve holds a missing point gets a NULL or NaN
+    fence and can never be flagged; this lists such rows for inspection.
+    """
+    from gridqc.operators.checks import incomplete_rows
+    return incomplete_rows(report_of_date(spark, data_dir, date, with_quantiles=True))
+
+
 REPORT_NUMERIC = ["n_finite", "no_of_violations_left", "no_of_violations_right",
                   "no_of_total_violations", "fence_low", "fence_high"]
 

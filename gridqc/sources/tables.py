@@ -64,3 +64,27 @@ def legacy_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def var_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "var_constraints")
+
+
+def read_digests(spark: SparkSession, path: str, schema, model: str | None = None,
+                 start: dt.date | None = None, end: dt.date | None = None,
+                 require: bool = True) -> DataFrame:
+    """Stored digests of periods in [start, end), unusable entries dropped.
+
+    ``path`` is a digest table partitioned by model and period (as the
+    digest jobs write it); the model and period filters prune partitions at
+    the scan.  Entries with NULL or empty centroids are dropped.  With
+    ``require`` a range that holds no digest at all raises
+    ``FileNotFoundError`` instead of returning nothing.
+    """
+    df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if model is not None:
+        df = df.where(F.col("model") == model)
+    if start is not None:
+        df = df.where(F.col("period") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("period") < F.lit(end))
+    if require and df.limit(1).count() == 0:
+        raise FileNotFoundError(f"no stored digests for {model or 'any model'} in [{start}, {end})")
+    return df.where(F.col("centroids").isNotNull() & (F.size("centroids") > 0))
+
