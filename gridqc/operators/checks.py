@@ -107,12 +107,20 @@ def with_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id_string", slice_id())
 
 
-def incomplete_rows(df: DataFrame) -> DataFrame:
-    """Rows with a missing field: any column NULL, or a floating-point column NaN."""
+def incomplete_rows(df: DataFrame, optional: tuple[str, ...] = ("level",)) -> DataFrame:
+    """Rows with a missing field: a column NULL, or a floating-point column NaN.
+
+    Columns in ``optional`` may be NULL by design (``level`` is NULL for
+    2-D fields); they count as missing only when NaN.
+    """
     from functools import reduce
     from pyspark.sql import types as T
-    tests = [(F.col(f.name).isNull() | F.isnan(f.name))
-             if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name).isNull()
-             for f in df.schema.fields]
+    tests = []
+    for f in df.schema.fields:
+        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        test = F.isnan(f.name) if is_float else F.lit(False)
+        if f.name not in optional:
+            test = test | F.col(f.name).isNull()
+        tests.append(F.coalesce(test, F.lit(False)))
     return df.where(reduce(lambda a, b: a | b, tests))
 

@@ -38,9 +38,11 @@ def test_array_rows_flatten_in_order(spark):
 
 
 def test_incomplete_rows_catch_null_and_nan(spark):
-    df = spark.createDataFrame([("a", 1.0, 1), ("b", float("nan"), 1), ("c", 1.0, None),
-                                (None, 1.0, 1)], "k string, x double, n int")
-    assert sorted(str(r.k) for r in incomplete_rows(df).collect()) == ["None", "b", "c"]
+    df = spark.createDataFrame([("a", 1.0, 1, None), ("b", float("nan"), 1, 850.0),
+                                ("c", 1.0, None, 850.0), (None, 1.0, 1, 500.0),
+                                ("d", 1.0, 1, float("nan"))],
+                               "k string, x double, n int, level double")
+    assert sorted(str(r.k) for r in incomplete_rows(df).collect()) == ["None", "b", "c", "d"]
 
 
 def test_read_digests_prunes_and_requires(spark, small_dir):
