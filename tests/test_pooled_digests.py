@@ -81,3 +81,26 @@ def test_audit_baselines_exact_and_bounded(spark, small_dir):
         hi = xs[min(max(math.ceil((r.p + e) * n), 1), n) - 1]
         for v in (r.merged_value, r.direct_value):
             assert lo - 1e-9 * abs(lo) <= v <= hi + 1e-9 * abs(hi)
+
+
+def test_sliding_windows_pool_neighbouring_months(spark, odd_dir):
+    out = history.sliding_baselines(spark, odd_dir).collect()
+    con = duck(odd_dir)
+    want = {tuple(r[:7]): r[7:] for r in con.sql("""
+        WITH b AS (SELECT DISTINCT model, year, month, collection, variable, level, stratum,
+                          total_weight, vmin, vmax, make_date(year, month, 1) AS m
+                   FROM baselines WHERE centroids IS NOT NULL)
+        SELECT c.model, year(c.m), month(c.m), c.collection, c.variable, c.level, c.stratum,
+               count(*), sum(n.total_weight), min(n.vmin), max(n.vmax)
+        FROM (SELECT DISTINCT model, collection, variable, level, stratum, m FROM b) c
+        JOIN b n ON n.model = c.model AND n.collection = c.collection AND n.variable = c.variable
+            AND n.level IS NOT DISTINCT FROM c.level AND n.stratum = c.stratum
+            AND n.m BETWEEN c.m - INTERVAL 1 MONTH AND c.m + INTERVAL 1 MONTH
+        GROUP BY ALL""").fetchall()}
+    got = {(r.model, r.year, r.month, r.collection, r.variable, r.level, r.stratum):
+           (r.n_months, r.total_weight, r.vmin, r.vmax) for r in out}
+    assert set(got) == set(want)
+    for k, v in got.items():
+        assert v[0] == want[k][0] and v[1] == pytest.approx(want[k][1]) and v[2:] == want[k][2:]
+        assert len(next(r for r in out if (r.model, r.year, r.month, r.collection, r.variable,
+                                           r.level, r.stratum) == k).quantiles) == 29
