@@ -42,7 +42,11 @@ DAY_DIGEST_KEY = ["model", "period", "tile"] + KEY
 def slice_digests(grid: DataFrame, catalog: DataFrame, strata: DataFrame, grain: str,
                   cadence: str | None = None, compression: int = DEFAULT_COMPRESSION,
                   method: str = "partial") -> DataFrame:
-    """Digest of the finite values of every slice and period (``day`` or ``month``)."""
+    """Digest of the finite values of every slice and period.
+
+    ``grain`` is ``day``, ``month``, or ``cadence`` (each model's own: a day for
+    day-cadence models, a month otherwise).
+    """
     cells = slice_cells(grid, catalog, strata, period_rule=grain, cadence=cadence)
     finite = cells.where(is_finite(F.col("value")))
     d = digest_values(finite, ["model", "period"] + KEY, compression=compression, method=method)
@@ -169,18 +173,26 @@ def refresh_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values to published monthly baselines for every model and month present.
 
-    Day-cadence models pass through stored daily digests that are then
-    merged per month; month-cadence models are digested per month directly.
+    One pass over the raw values digests every slice at its model's own
+    cadence (a day or a month) and stores the result once.  Day-cadence
+    digests are then kept as the daily digest table and merged per month;
+    month-cadence digests are already monthly.  The months are upserted
+    into the baseline store and returned.
     """
     grid = tables.grid_values(spark, data_dir)
     catalog = tables.model_catalog(spark, data_dir)
     strata = tables.lat_strata(spark, data_dir)
-    daily = write_digests(spark, slice_digests(grid, catalog, strata, "day", cadence="day"),
-                          "daily_digests")
-    present = grid.select("model", utc_date(F.col("time")).alias("period")).distinct()
-    daily = daily.join(present, ["model", "period"], "left_semi")
+    cadence = catalog.select("model", "cadence")
+    present = (grid.join(cadence, "model")
+               .select("model", F.when(F.col("cadence") == "day", utc_date(F.col("time")))
+                       .otherwise(utc_month(F.col("time"))).alias("period")).distinct())
+    stored = write_digests(spark, slice_digests(grid, catalog, strata, "cadence"),
+                           "period_digests").join(present, ["model", "period"], "left_semi")
+    by_cadence = stored.join(cadence, "model")
+    daily = write_digests(spark, by_cadence.where(F.col("cadence") == "day").drop("cadence"),
+                          "daily_digests").join(present, ["model", "period"], "left_semi")
     from_days = month_of_days(daily.withColumn("tile", F.lit(0).cast("long")))
-    direct = slice_digests(grid, catalog, strata, "month", cadence="month")
+    direct = by_cadence.where(F.col("cadence") != "day").drop("cadence")
     monthly = write_digests(spark, from_days.unionByName(direct), "baseline_monthly_digests")
     months = present.select("model", F.trunc("period", "month").alias("period")).distinct()
     monthly = monthly.join(months, ["model", "period"], "left_semi")
