@@ -262,9 +262,11 @@ def _salt_levels(partial: DataFrame) -> int:
     Each task emits at most ``compression`` centroids per key, so a key seen
     by P tasks has up to ``compression * P`` rows.  Merging first within
     sqrt(P) salt groups and then across them keeps every merge task near
-    ``compression * sqrt(P)`` rows, however hot the key.
+    ``compression * sqrt(P)`` rows, however hot the key.  Slice values reach
+    the compressor after the de-duplication shuffle, so P is bounded by the
+    session's shuffle partition count, which is read without running a job.
     """
-    parts = partial.rdd.getNumPartitions()
+    parts = int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return int(math.ceil(math.sqrt(parts))) if parts > 16 else 1
 
 

@@ -32,9 +32,12 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun of the same period idempotent
-    while leaving every other period untouched.
+    while leaving every other period untouched.  Rows are first gathered by
+    partition value, so each partition folder gets one file per writing task
+    instead of one from every task.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(*partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -94,20 +97,25 @@ class VersionedTable:
         return (data.join(latest, self.partition_cols + ["version"], "left_semi")
                 .select(*self.schema.fieldNames()))
 
-    def publish(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version of every partition it touches."""
+    def publish(self, df: DataFrame, partitions: DataFrame | None = None) -> str:
+        """Write ``df`` as a new version of every partition it touches.
+
+        ``partitions`` lists those partitions when the caller knows them;
+        otherwise they are read back from the written files.
+        """
         version = new_version()
         (df.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
          .write.mode("append").partitionBy(*self.partition_cols, "version")
          .parquet(self.data_path))
-        if self.partition_cols:
-            written = (self.spark.read.parquet(self.data_path)
-                       .where(F.col("version") == version)
-                       .select(*[F.col(c).cast(self.schema[c].dataType)
-                                 for c in self.partition_cols])
-                       .distinct().withColumn("version", F.lit(version)))
-        else:
+        if not self.partition_cols:
             written = self.spark.createDataFrame([(version,)], self._manifest_schema())
+        else:
+            if partitions is None:
+                partitions = (self.spark.read.parquet(self.data_path)
+                              .where(F.col("version") == version))
+            written = (partitions.select(*[F.col(c).cast(self.schema[c].dataType)
+                                           for c in self.partition_cols])
+                       .distinct().withColumn("version", F.lit(version)))
         written.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version
 
@@ -115,13 +123,21 @@ class VersionedTable:
         """Insert or replace rows by ``key``; whole partitions are republished.
 
         Keys of the touched partitions that the batch lacks survive unchanged.
-        A batch holding a key twice is rejected before anything is written.
+        The batch is computed once, into a staging folder this call creates
+        (and removes); a batch holding a key twice is rejected there, before
+        anything becomes visible.
         """
-        dupes = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
-        if dupes:
-            raise ValueError(f"batch holds duplicate keys on {key}")
-        batch = batch.select(*self.schema.fieldNames())
-        touched = batch.select(*self.partition_cols).distinct()
-        current = self.read().join(small_side(touched), self.partition_cols, "left_semi")
-        kept = join_on_keys(current, batch.select(*key), key, "left_anti")
-        return self.publish(kept.unionByName(batch))
+        staging = f"{self.root}/staging/{new_version()}"
+        batch.select(*self.schema.fieldNames()).write.parquet(staging)
+        try:
+            staged = self.spark.read.schema(self.schema).parquet(staging)
+            dupes = staged.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
+            if dupes:
+                raise ValueError(f"batch holds duplicate keys on {key}")
+            touched = staged.select(*self.partition_cols).distinct()
+            current = self.read().join(small_side(touched), self.partition_cols, "left_semi")
+            kept = join_on_keys(current, staged.select(*key), key, "left_anti")
+            merged = kept.unionByName(staged)
+            return self.publish(merged, touched if self.partition_cols else None)
+        finally:
+            delete_own_path(self.spark, staging)
