@@ -28,16 +28,20 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       gather: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite makes a rerun of the same period idempotent
-    while leaving every other period untouched.  Rows are first gathered by
-    partition value, so each partition folder gets one file per writing task
-    instead of one from every task.
+    while leaving every other period untouched.  With ``gather`` (for
+    summaries, whose rows per partition are bounded by the number of slices)
+    rows are first gathered by partition value, so each partition folder
+    gets one file instead of one from every task.  Raw rows, where one
+    partition value may hold a large share of all rows, are written with
+    ``gather=False`` so no single task receives a whole partition.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    out = df.repartition(*partition_cols) if gather else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

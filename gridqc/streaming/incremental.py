@@ -62,7 +62,7 @@ def _state_root(spark: SparkSession, name: str, source: str) -> str:
 def land(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
     """Land a micro-batch under (day, batch id); return the (model, day) pairs it touched."""
     rows = batch.withColumn("day", utc_date(F.col("time"))).withColumn("batch", F.lit(batch_id))
-    replace_partitions(rows, landing, ["day", "batch"])
+    replace_partitions(rows, landing, ["day", "batch"], gather=False)
     return rows.select("model", "day").distinct()
 
 
