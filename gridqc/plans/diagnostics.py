@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridqc.functions.keys import KEY, bound_text, rounded_text, slice_id, uuid3
+from gridqc.functions.keys import KEY, bound_text, slice_id, uuid3
 from gridqc.functions.predicates import is_finite, is_missing
 from gridqc.functions.quantiles import (FENCE_PROBABILITIES, QUANTILE_GRID, centroid_cumulative,
                                         fence_columns, grid_literal, nearest_quantile,
@@ -375,10 +375,11 @@ def field_identity(spark: SparkSession, data_dir: str) -> DataFrame:
                .when(F.col("_nlev") < 72, F.lit("1"))
                .when(F.col("_nlev") < 180, F.lit("2")).otherwise(F.lit("3")))
     units = F.regexp_replace(F.coalesce(F.col("_u"), F.lit("")), "/", ":")
-    lev = F.when(F.col("level").isNull(), F.lit("-1")).otherwise(rounded_text(F.col("level")))
-    identity = F.concat_ws("|", "model", "collection", "variable", vartype, units, lev,
-                           bound_text(F.col("_la0")), bound_text(F.col("_la1")),
-                           bound_text(F.col("_lo0")), bound_text(F.col("_lo1")))
+    # One formatting expression applied to all five numbers keeps the generated code small.
+    nums = F.transform(F.array("level", "_la0", "_la1", "_lo0", "_lo1"), bound_text)
+    identity = F.concat_ws("|", "model", "collection", "variable", vartype, units,
+                           F.coalesce(F.get(nums, 0), F.lit("-1")), F.get(nums, 1),
+                           F.get(nums, 2), F.get(nums, 3), F.get(nums, 4))
     return x.select("model", *KEY, identity.alias("identity")).withColumn(
         "uuid", uuid3(F.col("identity")))
 
