@@ -25,6 +25,17 @@ def usable_baselines(baselines: DataFrame) -> DataFrame:
         F.col("quantiles").isNotNull() & F.col("quantile_list").isNotNull())
 
 
+def baselines_of_months(baselines: DataFrame, months) -> DataFrame:
+    """Stored baselines of the given months (first-of-month dates) only.
+
+    The test is on the stored ``year`` and ``month`` columns, so the Parquet
+    reader can skip row groups (or partitions) of other months.
+    """
+    from functools import reduce
+    tests = [(F.col("year") == m.year) & (F.col("month") == m.month) for m in months]
+    return baselines.where(reduce(lambda a, b: a | b, tests))
+
+
 def baseline_fences(baselines: DataFrame, **fence_args) -> DataFrame:
     """(model, year, month, id_string, KEY, fence_low, fence_high) per usable baseline."""
     low, high = fence_columns(F.col("quantiles"), F.col("quantile_list"), **fence_args)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridqc.functions.keys import KEY, slice_id
-from gridqc.functions.time import add_months, as_date, first_of_month, utc_month
-from gridqc.operators.checks import (attach_quantiles, count_violations, fences_by_data_month)
+from gridqc.functions.time import REFERENCE_OFFSETS, add_months, as_date, first_of_month, utc_month
+from gridqc.operators.checks import (attach_quantiles, baselines_of_months, count_violations,
+                                     fences_by_data_month)
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.session import table_path
 from gridqc.sinks import read_partitioned, replace_partitions
@@ -45,7 +46,9 @@ REPORT_COLUMNS = REPORT_SCHEMA.fieldNames()
 REPORT_PARTITIONS = ["model", "period", "reference_month"]
 
 
-def _report(cells: DataFrame, baselines: DataFrame, with_quantiles: bool = True) -> DataFrame:
+def _report(cells: DataFrame, baselines: DataFrame, month, with_quantiles: bool = True) -> DataFrame:
+    """Counts of ``cells`` (all of data month ``month``) against that month's three history months."""
+    baselines = baselines_of_months(baselines, [add_months(month, -k) for k in REFERENCE_OFFSETS])
     fences = fences_by_data_month(baselines)
     counted = count_violations(cells, fences, ["model", "period", "data_month"] + KEY)
     counted = counted.withColumn("id_string", slice_id())
@@ -69,7 +72,7 @@ def violation_report_frame(grid: DataFrame, catalog: DataFrame, strata: DataFram
     cells = slice_cells(grid, catalog, strata, period_rule="cadence",
                         row_filter=day_or_month_filter(d),
                         extra={"data_month": F.lit(m0)})
-    return _report(cells, baselines, with_quantiles)
+    return _report(cells, baselines, m0, with_quantiles)
 
 
 def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
@@ -79,7 +82,7 @@ def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
     cells = slice_cells(grid, catalog, strata, period_rule="cadence",
                         row_filter=utc_month(F.col("time")) == F.lit(m0),
                         extra={"data_month": F.lit(m0)})
-    return _report(cells, baselines, with_quantiles)
+    return _report(cells, baselines, m0, with_quantiles)
 
 
 def _month_grid(spark: SparkSession, data_dir: str, date) -> DataFrame:
