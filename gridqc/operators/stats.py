@@ -130,4 +130,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], probs, value: str = "value",
     out = join_on_keys(join_on_keys(t, x0, keys + ["_r0"], "left"), x1, keys + ["_r1"], "left")
     val = F.when(F.col("_x0") == F.col("_x1"), F.col("_x0")).otherwise(
         F.col("_x0") + (F.col("_x1") - F.col("_x0")) * F.col("_frac"))
-    return out.select(*keys, "p", "n", val.alias("value"))
+    # The result (groups x probabilities) is small; materialise it so the cached
+    # values and search state, which grow with the data, can be released now.
+    result = out.select(*keys, "p", "n", val.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
+    result.count()
+    state.unpersist()
+    vals.unpersist()
+    return result
