@@ -48,18 +48,18 @@ def quarantine_reason(grid: DataFrame, catalog: DataFrame) -> DataFrame:
     Reasons in order: unknown_model, off_catalog, excluded, bad_coordinate,
     missing (NULL or NaN value) and infinite.
     """
-    models = catalog.select("model").distinct().withColumn("_known", F.lit(True))
-    allowed = catalog_collections(catalog).withColumn("_listed", F.lit(True))
-    excluded = catalog_exclusions(catalog).withColumn("_excluded", F.lit(True))
-    g = (grid.join(small_side(models), "model", "left")
-         .join(small_side(allowed), ["model", "collection"], "left")
-         .join(small_side(excluded), ["model", "variable"], "left"))
+    lookup = small_side(catalog.select("model", F.lit(True).alias("_known"),
+                                       F.col("collections").alias("_allowed"),
+                                       F.col("excluded").alias("_excluded")))
+    g = grid.join(lookup, "model", "left")
     v = F.col("value")
+    listed = F.coalesce(F.array_contains("_allowed", F.col("collection")), F.lit(False))
+    dropped = F.coalesce(F.array_contains("_excluded", F.col("variable")), F.lit(False))
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_model"))
-              .when(F.col("_listed").isNull(), F.lit("off_catalog"))
-              .when(F.col("_excluded").isNotNull(), F.lit("excluded"))
+              .when(~listed, F.lit("off_catalog"))
+              .when(dropped, F.lit("excluded"))
               .when(~F.col("lat").between(-90.0, 90.0) | ~F.col("lon").between(-180.0, 180.0)
                     | F.isnan("lat") | F.isnan("lon"), F.lit("bad_coordinate"))
               .when(v.isNull() | F.isnan(v), F.lit("missing"))
               .when(F.abs(v) == F.lit(float("inf")), F.lit("infinite")))
-    return g.withColumn("reason", reason).drop("_known", "_listed", "_excluded")
+    return g.withColumn("reason", reason).drop("_known", "_allowed", "_excluded")
