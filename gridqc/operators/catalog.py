@@ -14,12 +14,6 @@ def catalog_collections(catalog: DataFrame) -> DataFrame:
             .where(F.col("collection").isNotNull()).distinct())
 
 
-def catalog_exclusions(catalog: DataFrame) -> DataFrame:
-    """(model, variable) pairs a catalog excludes, exact case."""
-    return (catalog.select("model", F.explode("excluded").alias("variable"))
-            .where(F.col("variable").isNotNull()).distinct())
-
-
 def apply_catalog(grid: DataFrame, catalog: DataFrame, with_cadence: bool = False) -> DataFrame:
     """Keep rows of whitelisted collections and drop each model's excluded variables.
 
