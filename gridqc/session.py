@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -54,8 +56,12 @@ def warehouse_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     ckpt = checkpoint_dir(spark)
     if not ckpt:
-        raise RuntimeError(
-            "No output location: set gridqc.warehouse or spark.checkpoint.dir")
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError(
+                "No output location: set gridqc.warehouse or spark.checkpoint.dir")
+        root = tempfile.mkdtemp(prefix="gridqc-")
+        spark.conf.set(WAREHOUSE_CONF, root)
+        return root
     return os.path.join(ckpt.rstrip("/"), "gridqc")
 
 
