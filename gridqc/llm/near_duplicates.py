@@ -148,11 +148,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     same = ["n_shingles", "set_a", "set_b"]
     classes = tables.keep(signed.where("n_shingles > 0").groupBy(*same)
-                          .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "classes")
-    first = (signed.where("n_shingles > 0").dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("id"), "bands")
-             .join(classes.select("id", "copies"), "id"))
-    buckets = tables.keep(first.select("id", "copies", F.explode("bands").alias("bucket")), "buckets")
+                          .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
+                               F.first("bands").alias("bands")), "classes")
+    buckets = tables.keep(classes.select("id", "copies", F.explode("bands").alias("bucket")), "buckets")
     hubs = tables.keep(buckets.groupBy("bucket")
                        .agg(F.count("*").alias("n"), F.max(F.struct("copies", -F.col("id"))).alias("top"))
                        .where("n > 1").select("bucket", (-F.col("top")["col2"]).alias("hub")), "hubs")

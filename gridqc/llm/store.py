@@ -37,9 +37,13 @@ class RunTables:
         return f"{self.root}/{table}"
 
     def keep(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table.
+
+        Such tables grow with the corpus, and their compressed files say little about
+        their size in memory.  So Spark is told to join them by sort and merge at every size.
+        """
         df.write.parquet(self.path(table))
-        return self.spark.read.schema(df.schema).parquet(self.path(table))
+        return self.spark.read.schema(df.schema).parquet(self.path(table)).hint("merge")
 
     def drop(self, *tables: str) -> None:
         for table in tables:
