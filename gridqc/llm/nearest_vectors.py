@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridqc.llm.store import RunTables, read_table
 
 TOP = 20
-LEAF_POINTS = 64
+LEAF_POINTS = 512
 MOST_CHILDREN = 16
 # Vectors on either side of one task.
 DATA_BLOCK, QUERY_BLOCK = 8192, 4096
@@ -29,6 +29,7 @@ class Ball:
     points: np.ndarray
     centre: np.ndarray
     radius: float
+    length: float  # of the centre
     children: list[Ball] = field(default_factory=list)
 
 
@@ -39,7 +40,7 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray, centre: int) -> Ball:
     least the radius that covers what is left.
     """
     near = np.linalg.norm(vectors[points] - vectors[centre], axis=1)
-    ball = Ball(points, vectors[centre], float(near.max()))
+    ball = Ball(points, vectors[centre], float(near.max()), float(np.linalg.norm(vectors[centre])))
     if len(points) <= LEAF_POINTS or ball.radius == 0:
         return ball
     centres, owner = [centre], np.zeros(len(points), np.int64)
@@ -54,9 +55,8 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray, centre: int) -> Ball:
 
 def _best_score(a: Ball, b: Ball) -> float:
     """No point of ``a`` has a higher inner product with a point of ``b``."""
-    size_a, size_b = np.linalg.norm(a.centre), np.linalg.norm(b.centre)
-    bound = a.centre @ b.centre + a.radius * size_b + b.radius * size_a + a.radius * b.radius
-    return bound + 1e-9 * (1 + (size_a + a.radius) * (size_b + b.radius))
+    bound = a.centre @ b.centre + a.radius * b.length + b.radius * a.length + a.radius * b.radius
+    return bound + 1e-9 * (1 + (a.length + a.radius) * (b.length + b.radius))
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray,
@@ -77,12 +77,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
         else:
             new = queries[ask.points] @ data[hold.points].T
             new[query_ids[ask.points][:, None] == data_ids[hold.points]] = -np.inf
-            new = np.concatenate([scores[ask.points], new], axis=1)
-            who = np.concatenate([ids[ask.points], np.broadcast_to(
-                data_ids[hold.points], (len(ask.points), len(hold.points)))], axis=1)
-            order = np.lexsort((who, -new), axis=-1)[:, :top]
-            scores[ask.points] = np.take_along_axis(new, order, axis=1)
-            ids[ask.points] = np.take_along_axis(who, order, axis=1)
+            better = (new >= scores[ask.points, -1:]).any(axis=1)
+            who, new = ask.points[better], new[better]
+            new = np.concatenate([scores[who], new], axis=1)
+            names = np.concatenate([ids[who], np.broadcast_to(
+                data_ids[hold.points], (len(who), len(hold.points)))], axis=1)
+            order = np.lexsort((names, -new), axis=-1)[:, :top]
+            scores[who] = np.take_along_axis(new, order, axis=1)
+            ids[who] = np.take_along_axis(names, order, axis=1)
     return scores, ids
 
 
