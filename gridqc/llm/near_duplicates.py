@@ -158,7 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         "stars")
     tables.drop("buckets", "hubs")
 
-    asked = stars.select("id").unionByName(stars.select(F.col("hub").alias("id"))).distinct()
+    asked = tables.keep(stars.select("id").unionByName(stars.select(F.col("hub").alias("id"))).distinct(),
+                        "asked")
     sets = tables.keep(texts.withColumnRenamed("doc_id", "id").join(asked, "id", "left_semi")
                        .dropDuplicates(["id"]).mapInArrow(_shingle_sets(shingle_words),
                                                           "id long, items array<long>"), "sets")
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     by_class = (classes.join(found, F.col("id") == F.col("node"), "left")
                 .select(*same, F.coalesce("component", "id").alias("component_id")))
     by_class = tables.keep(by_class, "class_components")
-    tables.drop("classes", "sets", "members", "stars", "placed", "first_components", "late_links")
+    tables.drop("classes", "asked", "sets", "members", "stars", "placed", "first_components", "late_links")
     return (signed.select("doc_id", *same).join(by_class, same, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
