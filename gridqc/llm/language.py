@@ -30,9 +30,9 @@ FAMILIES = {
     "semitic": ["ar", "he", "mt"],
 }
 UNKNOWN = "und"
-FEATURES = 2048
+FEATURES = 1 << 10
 # Labelled texts of each language that the classifiers are fitted on.
-SAMPLE_TEXTS = 1500
+SAMPLE_TEXTS = 1000
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
@@ -47,14 +47,14 @@ def profiles(texts: pa.Array) -> Iterator[np.ndarray]:
             text = np.concatenate([[32], text, [32]]).astype(np.uint32)
             text = text[np.concatenate([[True], (text[1:] != 32) | (text[:-1] != 32)])]
             grams = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(2654435761)
-            counts = np.sqrt(np.bincount(grams >> np.uint32(21), minlength=FEATURES))
+            counts = np.sqrt(np.bincount(grams >> np.uint32(33 - FEATURES.bit_length()), minlength=FEATURES))
             yield counts / max(np.linalg.norm(counts), 1e-9)
 
 
 def fit_separator(vectors: np.ndarray, positive: np.ndarray, cost: float = 10.0,
                   passes: int = 15) -> np.ndarray:
     """Weights of a linear support vector machine, by dual coordinate descent on the hinge loss."""
-    signs, weights = np.where(positive, 1.0, -1.0), np.zeros(vectors.shape[1])
+    signs, weights = np.where(positive, 1.0, -1.0), np.zeros(vectors.shape[1], np.float32)
     share, squares = np.zeros(len(vectors)), np.einsum("ij,ij->i", vectors, vectors)
     random = np.random.default_rng(5)
     for _ in range(passes):
@@ -115,7 +115,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tupl
     packed = F.arrow_udf(_packed_profiles, "binary")
     rows = drawn.select("lang", packed(F.lower("text")).alias("profile")).collect()
     languages = np.array([r["lang"] for r in rows], object)
-    vectors = np.array([np.frombuffer(r["profile"], np.float32) for r in rows], np.float64)
+    vectors = np.array([np.frombuffer(r["profile"], np.float32) for r in rows])
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
     families = np.array([family_of.get(lang, lang) for lang in languages], object)
     return Vote.fit(vectors, families), {
