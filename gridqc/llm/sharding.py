@@ -10,11 +10,13 @@ from gridqc.llm.store import RunTables, read_table
 
 SHARDS = 40
 ROUNDS = 8
+# Share of the documents asking to leave a shard whose places are given away in the same round.
+EXCHANGED = 0.75
 
 
-def _chance(*columns: str):
-    """A fixed number from 0 to 1 for each value of ``columns``."""
-    return F.pmod(F.xxhash64(*columns, F.lit(11)), F.lit(1_000_003)) / 1_000_003
+def _chance(columns: list[str], step: int):
+    """A number from 0 to 1 for each value of ``columns``, drawn anew in each step."""
+    return F.pmod(F.xxhash64(*columns, F.lit(step)), F.lit(1_000_003)) / 1_000_003
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -47,30 +49,32 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                          .where("copies > 1"), "groups")
     linked = tables.keep(
         rows.join(groups, "text_hash")
-        .withColumn("shard", F.floor(_chance(*ROW_KEY) * shards).cast("int")), "linked_0")
+        .withColumn("shard", F.floor(_chance(ROW_KEY, 0) * shards).cast("int")), "linked_0")
 
     for step in range(1, ROUNDS + 1):
         held = tables.keep(linked.groupBy("text_hash", "shard").agg(F.count("*").alias("n")),
                            f"held_{step}")
-        wanted = held.groupBy("text_hash").agg(F.max(F.struct("n", "shard")).alias("most"))
-        moves = (held.join(wanted, "text_hash").where("n < most.n OR shard <> most.shard")
+        tie = F.xxhash64("text_hash", "shard").alias("tie")  # else all groups would favour one shard
+        wanted = held.groupBy("text_hash").agg(F.max(F.struct("n", tie, "shard")).alias("most"))
+        moves = (held.join(wanted, "text_hash").where("shard <> most.shard")
                  .select("text_hash", F.col("shard").alias("from"), "n",
                          F.col("most.shard").alias("shard")))
         # One row for each shard: what it holds, and what asks to come in.
         room = (F.broadcast(docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard")))
                 .join(held.groupBy("shard").agg(F.sum("n").alias("load")), "shard", "left")
                 .join(moves.groupBy("shard").agg(F.sum("n").alias("asking")), "shard", "left")
+                .join(moves.groupBy(F.col("from").alias("shard")).agg(F.sum("n").alias("leaving")), "shard", "left")
                 .select(F.col("shard").alias("target"),
-                        (F.greatest(F.lit(0), quota - F.coalesce("load", F.lit(0))) / F.col("asking"))
-                        .alias("admitted")).where("admitted > 0"))
+                        ((quota - F.coalesce("load", F.lit(0)) + F.coalesce("leaving", F.lit(0)) * EXCHANGED)
+                         / F.col("asking")).alias("admitted")).where("admitted > 0"))
         admitted = tables.keep(
             moves.join(F.broadcast(room), F.col("shard") == F.col("target"))
             .select("text_hash", F.col("from").alias("shard"), "target", "admitted"), f"moves_{step}")
         if admitted.isEmpty():
             break
         # A small group moves as a whole; of a large one each document has its own chance.
-        chance = F.when(F.col("copies") * 20 * shards < total, _chance("text_hash")) \
-            .otherwise(_chance(*ROW_KEY))
+        chance = F.when(F.col("copies") * 4 * shards < total, _chance(["text_hash"], step)) \
+            .otherwise(_chance(ROW_KEY, step))
         moved = (linked.join(admitted, ["text_hash", "shard"], "left")
                  .withColumn("shard", F.when(chance < F.col("admitted"), F.col("target"))
                              .otherwise(F.col("shard"))).select(*linked.columns))
