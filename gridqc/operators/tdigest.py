@@ -1,42 +1,40 @@
-"""Mergeable t-digests built and merged as Spark jobs.
+"""Mergeable digests of value distributions, built and merged as Spark jobs.
 
 A digest is a list of (mean, weight) centroids in ascending mean plus the
-exact minimum, maximum and total weight.  Compression follows the t-digest
-idea of Dunning and Ertl (2019) on a logit scale: a point at quantile q
-falls in bucket ``floor(k * logit(q))``, so buckets are narrow in both tails
-and wide in the middle.  The factor k is chosen from the total weight so a
-digest never holds more centroids than the compression setting.
-
-Two ways to build digests from raw values:
-
-``partial`` (default)
-    Each partition compresses its rows per slice with NumPy inside
-    ``mapInArrow``; only those centroids are shuffled and merged with
-    windows.  Hot slices are merged in two levels (by partition salt, then
-    by slice) so no task receives more than a bounded share.
-``ranked``
-    Pure SQL windows over raw rows.  Deterministic, but every value of a
-    slice is ranked in one task, so it suits small inputs and tests.
-
-Merging stored digests (days into months, months into long-term baselines)
-is the same SQL compression over the inlined centroids.
+exact minimum, maximum and total weight.  It follows the t-digest of Dunning
+and Ertl (2019): centroids are narrow in both tails and wide in the middle,
+evenly spaced on a logit scale.  Two things are added to where one centroid
+ends and the next begins:
+
+* Each probability of the quantile grid lies in the middle of a centroid of its
+  own, no wider than half the allowed error.  So the digest's value there is a
+  mean of values that near, whatever the distribution.
+* A value that holds a large share of the weight never shares a centroid with
+  others, so digests of repeated values merge without loss.
+
+A heavy point may be split over several centroids of the same mean.
+
+Tasks first compress what they hold to a finer digest with ``PARTIAL_LIMIT``
+centroids, and only those are shuffled, by slice.  Merging reads them as a
+stream and compresses on the way, so its memory stays bounded for any slice.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridqc.functions.quantiles import QUANTILE_GRID
 from gridqc.operators.sizing import join_on_keys
 
 DEFAULT_COMPRESSION = 300
+# Centroids of a digest that is still to be merged; their errors stay far below the allowed one.
+PARTIAL_LIMIT = 2000
 CENTROID = T.StructType([T.StructField("mean", T.DoubleType()),
                          T.StructField("weight", T.DoubleType())])
 CENTROIDS = T.ArrayType(CENTROID)
@@ -44,14 +42,57 @@ ROW_FIELDS = ["mean", "weight", "cmin", "cmax"]
 PARTIAL_FLUSH_ROWS = 500_000
 
 
-# ------------------------------------------------------------------ NumPy side
-
-def _bucket_np(q, total, compression):
-    n_eff = np.maximum(total, 1.0)
-    eps = 0.5 / n_eff
-    qc = np.clip(q, eps, 1.0 - eps)
-    factor = (compression - 2.0) / (2.0 * np.log(2.0 * n_eff))
-    return np.floor(factor * np.log(qc / (1.0 - qc)))
+def _window_edges(total: float) -> np.ndarray:
+    """Ranks around each grid probability: half the allowed error to either side."""
+    p = np.asarray(QUANTILE_GRID)
+    half = 0.01 * np.minimum(p, 1 - p) * total + 0.5
+    # In 1024ths, so that the weights of split points add up exactly.
+    edges = np.round(np.concatenate([p * total - half, p * total + half]) * 1024) / 1024
+    return edges[(edges > 0) & (edges < total)]
+
+
+def compress(points: np.ndarray, limit: int) -> np.ndarray:
+    """Compress points (columns mean, weight, cmin, cmax; ascending mean) to at most ``limit`` rows."""
+    first = np.flatnonzero(np.r_[True, points[1:, 0] != points[:-1, 0]])
+    mean, weight = points[first, 0], np.add.reduceat(points[:, 1], first)
+    low, high = np.minimum.reduceat(points[:, 2], first), np.maximum.reduceat(points[:, 3], first)
+    room = limit - 1 - 2 * len(QUANTILE_GRID)
+    if len(mean) <= room and weight.max() <= 1:
+        return np.column_stack([mean, weight, low, high])
+
+    ends = np.cumsum(weight)
+    total = ends[-1]
+    starts = np.r_[0.0, ends[:-1]]
+    cuts = _window_edges(total)
+    # Cut between two points rather than within a rank of it.
+    row = np.minimum(np.searchsorted(ends, cuts), len(ends) - 1)
+    near_start, near_end = cuts - starts[row] <= 0.5, ends[row] - cuts <= 0.5
+    cuts = np.where(near_end, ends[row], np.where(near_start, starts[row], cuts))
+    if len(mean) <= room:
+        cuts = np.r_[cuts, ends]
+    else:
+        heavy = np.argsort(-weight, kind="stable")[:room // 3]
+        heavy = heavy[weight[heavy] > total / (2 * limit)]
+        heavy = heavy[weight[heavy] > 1]
+        own = np.unique(np.r_[starts[heavy], ends[heavy]])
+        reach = np.log(2 * max(total, 1.0))
+        spaced = total / (1 + np.exp(-np.linspace(-reach, reach, room - len(own))))
+        # Wide centroids end where points do.
+        spaced = ends[np.minimum(np.searchsorted(ends, spaced), len(ends) - 1)]
+        cuts = np.r_[cuts, own, spaced, total]
+    cuts = np.unique(cuts[cuts > 0])
+
+    edges = np.union1d(ends, cuts)
+    width = np.diff(edges, prepend=0.0)
+    middle = edges - width / 2
+    row = np.minimum(np.searchsorted(ends, middle), len(ends) - 1)
+    part = np.flatnonzero(np.diff(np.searchsorted(cuts, middle), prepend=-1))
+    sums = np.add.reduceat(width, part)
+    least, most = mean[row[part]], mean[row[np.r_[part[1:], len(row)] - 1]]
+    average = np.where(least == most, least,
+                       np.clip(np.add.reduceat(width * mean[row], part) / sums, least, most))
+    return np.column_stack([average, sums, np.minimum.reduceat(low[row], part),
+                            np.maximum.reduceat(high[row], part)])
 
 
 def _group_codes(table: pa.Table, keys: list[str]) -> np.ndarray:
@@ -66,245 +107,84 @@ def _group_codes(table: pa.Table, keys: list[str]) -> np.ndarray:
     return code
 
 
-def compress_table(table: pa.Table, keys: list[str], compression: int) -> pa.Table:
-    """Compress rows (keys, mean, weight, cmin, cmax) into at most ``compression``
-    centroids per key tuple."""
-    if table.num_rows == 0:
-        return table.select(keys + ROW_FIELDS)
+def _compress_groups(table: pa.Table, keys: list[str], limit: int) -> tuple[pa.Table, list[np.ndarray]]:
+    """One row of ``keys`` and one array of centroids for each key tuple of ``table``."""
     codes = _group_codes(table, keys)
-    mean = table["mean"].to_numpy()
-    weight = table["weight"].to_numpy()
-    cmin = table["cmin"].to_numpy()
-    cmax = table["cmax"].to_numpy()
-    order = np.lexsort((weight, mean, codes))
-    codes, mean, weight, cmin, cmax = codes[order], mean[order], weight[order], cmin[order], cmax[order]
-    new_group = np.r_[True, codes[1:] != codes[:-1]]
-    starts = np.flatnonzero(new_group)
-    group_of = np.cumsum(new_group) - 1
-    cw = np.cumsum(weight)
-    before = (cw - weight)[starts][group_of]
-    cum = cw - before
-    totals = np.add.reduceat(weight, starts)[group_of]
-    q = (cum - weight / 2.0) / totals
-    bucket = _bucket_np(q, totals, compression)
-    brk = np.r_[True, (group_of[1:] != group_of[:-1]) | (bucket[1:] != bucket[:-1])]
-    seg = np.flatnonzero(brk)
-    w = np.add.reduceat(weight, seg)
-    mw = np.add.reduceat(mean * weight, seg)
-    mlo = np.minimum.reduceat(mean, seg)
-    mhi = np.maximum.reduceat(mean, seg)
-    m = np.where(mlo == mhi, mlo, np.clip(mw / w, mlo, mhi))
-    out = table.select(keys).take(pa.array(order[seg]))
-    return out.append_column("mean", pa.array(m)).append_column("weight", pa.array(w)) \
-        .append_column("cmin", pa.array(np.minimum.reduceat(cmin, seg))) \
-        .append_column("cmax", pa.array(np.maximum.reduceat(cmax, seg)))
-
-
-def partial_digest_function(keys: list[str], value_col: str, weight_col: str | None,
-                            compression: int, flush_rows: int = PARTIAL_FLUSH_ROWS):
-    """Per-partition compressor for ``mapInArrow``.
-
-    Compresses each Arrow batch, buffers the centroids and re-compresses the
-    buffer whenever it passes the row budget, then emits one centroid list per
-    key tuple seen in the partition, tagged with the partition id.
+    points = np.column_stack([table[c].to_numpy() for c in ROW_FIELDS])
+    order = np.lexsort((points[:, 1], points[:, 0], codes))
+    first = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
+    groups = np.split(points[order], first[1:])
+    return table.select(keys).take(pa.array(order[first])), [compress(g, limit) for g in groups]
+
+
+def _as_rows(keys: pa.Table, digests: list[np.ndarray]) -> pa.Table:
+    """Centroids as one row each."""
+    rows = keys.take(pa.array(np.repeat(np.arange(len(digests)), [len(d) for d in digests])))
+    for name, column in zip(ROW_FIELDS, np.concatenate(digests).T):
+        rows = rows.append_column(name, pa.array(column))
+    return rows
+
+
+def _as_lists(keys: pa.Table, digests: list[np.ndarray]) -> pa.Table:
+    """One row per key tuple, with its centroids as a list."""
+    every = np.concatenate(digests)
+    items = pa.StructArray.from_arrays([pa.array(every[:, 0]), pa.array(every[:, 1])], ["mean", "weight"])
+    offsets = np.cumsum([0, *map(len, digests)]).astype(np.int32)
+    summary = {"total_weight": [d[:, 1].sum() for d in digests], "vmin": [d[:, 2].min() for d in digests],
+               "vmax": [d[:, 3].max() for d in digests]}
+    for name, column in summary.items():
+        keys = keys.append_column(name, pa.array(column, pa.float64()))
+    return keys.append_column("centroids", pa.ListArray.from_arrays(pa.array(offsets), items))
+
+
+def _compress_stream(keys: list[str], limit: int, lists: bool, flush_rows: int = PARTIAL_FLUSH_ROWS):
+    """Compressor of centroid rows for ``mapInArrow``.
+
+    Rows are buffered and compressed to partial digests whenever they pass
+    the row budget, then once more to ``limit`` centroids at the end.
     """
     def run(batches):
-        from pyspark import TaskContext
-        part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        buf, buffered, budget = [], 0, flush_rows
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            t = pa.Table.from_batches([rb])
-            v = t[value_col]
-            w = t[weight_col] if weight_col else pa.array(np.ones(t.num_rows))
-            rows = t.select(keys).append_column("mean", v).append_column("weight", w) \
-                .append_column("cmin", v).append_column("cmax", v)
-            buf.append(compress_table(rows, keys, compression))
-            buffered += buf[-1].num_rows
-            if buffered > budget:
-                merged = compress_table(pa.concat_tables(buf), keys, compression)
-                buf, buffered = [merged], merged.num_rows
-                budget = max(flush_rows, 2 * buffered)
-        if buf:
-            final = compress_table(pa.concat_tables(buf), keys, compression)
-            final = final.append_column("_part", pa.array(np.full(final.num_rows, part,
-                                                                   dtype=np.int32)))
-            yield from final.to_batches()
+        buffer, rows, budget = [], 0, flush_rows
+        for batch in batches:
+            if batch.num_rows:
+                buffer.append(pa.Table.from_batches([batch]))
+                rows += batch.num_rows
+            if rows > budget:
+                buffer = [_as_rows(*_compress_groups(pa.concat_tables(buffer), keys, PARTIAL_LIMIT))]
+                rows = buffer[0].num_rows
+                budget = max(flush_rows, 2 * rows)
+        if buffer:
+            done = _compress_groups(pa.concat_tables(buffer), keys, limit)
+            yield from (_as_lists(*done) if lists else _as_rows(*done)).to_batches()
     return run
 
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-# ------------------------------------------------------------------ Spark side
-
-def _float_keys(df: DataFrame, keys: list[str]) -> list[str]:
-    return [k for k in keys if isinstance(df.schema[k].dataType, (T.DoubleType, T.FloatType))]
-
-
-def _as_text_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, dict[str, T.DataType]]:
-    """Replace floating-point key columns by their exact text form.
-
-    Spark normalises NaN and -0.0 in float window keys but not in aggregate
-    keys, so a window and the aggregates after it would each shuffle again.
-    As text (which casts back exactly) the keys let one exchange serve the
-    window, the bucket aggregate and the final collect.
-    """
-    floats = {k: df.schema[k].dataType for k in _float_keys(df, keys)}
-    if not floats:
-        return df, floats
-    return df.select(*[(F.col(c).cast("string").alias(c) if c in floats else F.col(c))
-                       for c in df.columns]), floats
-
-
-def _from_text_keys(df: DataFrame, floats: dict[str, T.DataType]) -> DataFrame:
-    if not floats:
-        return df
-    return df.select(*[(F.col(c).cast(floats[c]).alias(c) if c in floats else F.col(c))
-                       for c in df.columns])
-
-
-
-def bucket_column(cum, weight, total, compression: int):
-    """SQL form of the logit-scale bucket of a point or centroid."""
-    n_eff = F.greatest(total, F.lit(1.0))
-    eps = F.lit(0.5) / n_eff
-    q = (cum - weight / 2) / total
-    qc = F.least(F.greatest(q, eps), F.lit(1.0) - eps)
-    factor = F.lit(compression - 2.0) / (F.lit(2.0) * F.ln(F.lit(2.0) * n_eff))
-    return F.floor(factor * F.ln(qc / (F.lit(1.0) - qc)))
-
-
-def compress_rows(rows: DataFrame, keys: list[str], compression: int = DEFAULT_COMPRESSION) -> DataFrame:
-    """Compress centroid rows (keys, mean, weight, cmin, cmax) per key with windows.
-
-    One shuffle on the keys; the running weight is a window sum ordered by
-    mean, and buckets collapse in a grouped aggregate that reuses that
-    partitioning.
-    """
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy("mean", "weight").rowsBetween(Window.unboundedPreceding,
-                                                           Window.currentRow)
-    b = bucket_column(F.sum("weight").over(running), F.col("weight"),
-                      F.sum("weight").over(by_key), compression)
-    g = (rows.withColumn("_b", b).groupBy(*keys, "_b")
-         .agg(F.sum(F.col("mean") * F.col("weight")).alias("_mw"),
-              F.sum("weight").alias("weight"),
-              F.min("mean").alias("_mlo"), F.max("mean").alias("_mhi"),
-              F.min("cmin").alias("cmin"), F.max("cmax").alias("cmax")))
-    mean = F.when(F.col("_mlo") == F.col("_mhi"), F.col("_mlo")).otherwise(
-        F.least(F.greatest(F.col("_mw") / F.col("weight"), F.col("_mlo")), F.col("_mhi")))
-    return g.select(*keys, mean.alias("mean"), "weight", "cmin", "cmax")
-
-
-END_PIECE = 1.0
-
-
-def split_run_ends(centroids: Column, compression: int) -> Column:
-    """Split a small piece off each end of a repeated value's run of centroids.
-
-    ``centroids`` holds (mean, weight, pure) structs in ascending mean, where
-    ``pure`` marks a centroid of one distinct value.  Quantiles interpolate
-    between centroid mid-ranks, so a heavy pure centroid next to a different
-    value would start the climb to that value half its weight too early.
-    Carving a piece of weight ``min(1, weight / 3)`` off the side that
-    borders another value keeps the run flat up to its last point.  The
-    pieces carry the same mean, so weights and means are unchanged; when the
-    pieces would push the digest past ``compression`` centroids, it is left
-    as it was.  Returns (mean, weight) structs.
-    """
-    n = F.size(centroids)
-
-    def expand(c, i):
-        mean, weight = c.getField("mean"), c.getField("weight")
-        piece = F.least(F.lit(END_PIECE), weight / 3)
-        cut = c.getField("pure") & (weight > piece * 3)
-        head = cut & (i > 0) & (F.get(centroids, i - 1).getField("mean") != mean)
-        tail = cut & (i < n - 1) & (F.get(centroids, i + 1).getField("mean") != mean)
-        rest = weight - F.when(head, piece).otherwise(0.0) - F.when(tail, piece).otherwise(0.0)
-
-        def one(w):
-            return F.array(F.struct(mean.alias("mean"), w.alias("weight")))
-        empty = F.array().cast(CENTROIDS)
-        return F.concat(F.when(head, one(piece)).otherwise(empty), one(rest),
-                        F.when(tail, one(piece)).otherwise(empty))
-
-    split = F.flatten(F.transform(centroids, expand))
-    plain = F.transform(centroids, lambda c: F.struct(c.getField("mean").alias("mean"),
-                                                      c.getField("weight").alias("weight")))
-    return F.when(F.size(split) <= F.lit(compression), split).otherwise(plain)
-
-
-def _collected() -> Column:
-    """Compressed rows of a key as (mean, weight, pure) structs in ascending mean."""
-    pure = F.col("cmin") == F.col("cmax")
-    return F.array_sort(F.collect_list(F.struct(F.col("mean").alias("mean"),
-                                                 F.col("weight").alias("weight"),
-                                                 pure.alias("pure"))))
-
-
-def assemble(rows: DataFrame, keys: list[str], compression: int = DEFAULT_COMPRESSION) -> DataFrame:
-    """Collect compressed centroid rows into one digest row per key."""
-    return (rows.groupBy(*keys)
-            .agg(F.sum("weight").alias("total_weight"),
-                 F.min("cmin").alias("vmin"), F.max("cmax").alias("vmax"),
-                 _collected().alias("centroids"))
-            .select(*keys, F.lit(compression).cast("int").alias("compression"),
-                    "total_weight", "vmin", "vmax",
-                    split_run_ends(F.col("centroids"), compression).cast(CENTROIDS)
-                    .alias("centroids")))
-
-
-def _salt_levels(partial: DataFrame) -> int:
-    """Merge fan-in for partial centroids: about the square root of the producing tasks.
-
-    Each task emits at most ``compression`` centroids per key, so a key seen
-    by P tasks has up to ``compression * P`` rows.  Merging first within
-    sqrt(P) salt groups and then across them keeps every merge task near
-    ``compression * sqrt(P)`` rows, however hot the key.  Slice values reach
-    the compressor after the de-duplication shuffle, so P is bounded by the
-    session's shuffle partition count, which is read without running a job.
-    """
-    parts = int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(math.ceil(math.sqrt(parts))) if parts > 16 else 1
+def _merged(rows: DataFrame, keys: list[str], compression: int) -> DataFrame:
+    """One digest per key tuple from its centroid rows, wherever they are."""
+    schema = T.StructType([rows.schema[k] for k in keys]
+                          + [T.StructField(c, T.DoubleType()) for c in ("total_weight", "vmin", "vmax")]
+                          + [T.StructField("centroids", CENTROIDS)])
+    return rows.repartition(*keys).mapInArrow(_compress_stream(keys, compression, lists=True), schema)
 
 
 def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
-                  weight_col: str | None = None, compression: int = DEFAULT_COMPRESSION,
-                  method: str = "partial", salt: int | None = None) -> DataFrame:
+                  weight_col: str | None = None, compression: int = DEFAULT_COMPRESSION) -> DataFrame:
     """One digest per key tuple of the given (already finite) values.
 
     Returns keys, compression, total_weight, vmin, vmax and centroids.
     Rows with non-positive weight are ignored.
     """
-    cols = keys + [value_col] + ([weight_col] if weight_col else [])
-    src = df.select(*cols)
-    if weight_col:
-        src = src.where(F.col(weight_col) > 0)
-    if method == "ranked":
-        w = F.col(weight_col) if weight_col else F.lit(1.0)
-        rows = src.select(*keys, F.col(value_col).alias("mean"), w.cast("double").alias("weight"),
-                          F.col(value_col).alias("cmin"), F.col(value_col).alias("cmax"))
-        rows, floats = _as_text_keys(rows, keys)
-        return _from_text_keys(assemble(compress_rows(rows, keys, compression), keys, compression),
-                               floats)
-    if method != "partial":
-        raise ValueError(f"unknown digest method {method!r}")
-    key_fields = [src.schema[k] for k in keys]
-    out_schema = T.StructType(key_fields + [T.StructField(c, T.DoubleType()) for c in ROW_FIELDS]
-                              + [T.StructField("_part", T.IntegerType())])
-    if weight_col:
-        src = src.withColumn(weight_col, F.col(weight_col).cast("double"))
-    fn = partial_digest_function(keys, value_col, weight_col, compression)
-    partial = src.mapInArrow(fn, out_schema)
-    levels = salt if salt is not None else _salt_levels(partial)
-    partial, floats = _as_text_keys(partial, keys)
-    if levels > 1:
-        partial = compress_rows(partial.withColumn("_salt", F.pmod(F.col("_part"), F.lit(levels))),
-                                keys + ["_salt"], compression)
-    merged = compress_rows(partial.select(*keys, *ROW_FIELDS), keys, compression)
-    return _from_text_keys(assemble(merged, keys, compression), floats)
+    value = F.col(value_col).cast("double")
+    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    points = (df.select(*keys, value.alias("mean"), weight.alias("weight"), value.alias("cmin"),
+                        value.alias("cmax")).where("weight > 0"))
+    partial = points.mapInArrow(_compress_stream(keys, PARTIAL_LIMIT, lists=False), points.schema)
+    return _merged(partial, keys, compression).select(
+        *keys, F.lit(compression).cast("int").alias("compression"), "total_weight", "vmin", "vmax",
+        "centroids")
 
 
 def centroid_rows(digests: DataFrame, keys: list[str]) -> DataFrame:
@@ -333,12 +213,8 @@ def merge_digests(digests: DataFrame, keys: list[str], compression: int = DEFAUL
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     stats = d.groupBy(*keys).agg(*aggs)
-    rows, floats = _as_text_keys(centroid_rows(d, keys), keys)
-    merged = compress_rows(rows, keys, compression)
-    cents = _from_text_keys(
-        merged.groupBy(*keys).agg(_collected().alias("_c"))
-        .select(*keys, split_run_ends(F.col("_c"), compression).alias("centroids")), floats)
-    out = join_on_keys(stats, cents, keys, "inner", null_safe=tuple(k for k in keys if k == "level"))
+    merged = _merged(centroid_rows(d, keys), keys, compression).select(*keys, "centroids")
+    out = join_on_keys(stats, merged, keys, "inner", null_safe=tuple(k for k in keys if k == "level"))
     extra = [count_col] if count_col else []
     return out.select(*keys, *extra, F.lit(compression).cast("int").alias("compression"),
-                      "total_weight", "vmin", "vmax", F.col("centroids").cast(CENTROIDS))
+                      "total_weight", "vmin", "vmax", "centroids")

@@ -40,8 +40,7 @@ DAY_DIGEST_KEY = ["model", "period", "tile"] + KEY
 # ------------------------------------------------------------------ frames
 
 def slice_digests(grid: DataFrame, catalog: DataFrame, strata: DataFrame, grain: str,
-                  cadence: str | None = None, compression: int = DEFAULT_COMPRESSION,
-                  method: str = "partial") -> DataFrame:
+                  cadence: str | None = None, compression: int = DEFAULT_COMPRESSION) -> DataFrame:
     """Digest of the finite values of every slice and period.
 
     ``grain`` is ``day``, ``month``, or ``cadence`` (each model's own: a day for
@@ -49,7 +48,7 @@ def slice_digests(grid: DataFrame, catalog: DataFrame, strata: DataFrame, grain:
     """
     cells = slice_cells(grid, catalog, strata, period_rule=grain, cadence=cadence)
     finite = cells.where(is_finite(F.col("value")))
-    d = digest_values(finite, ["model", "period"] + KEY, compression=compression, method=method)
+    d = digest_values(finite, ["model", "period"] + KEY, compression=compression)
     return d.select(*DIGEST_SCHEMA.fieldNames())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,20 +62,36 @@ def assert_bounded(rows, exact, period_field="period"):
 def test_ties_keep_the_median_at_zero(spark):
     vals = [0.0] * 900 + [float(x) for x in range(1, 101)]
     df = spark.createDataFrame([("a", v) for v in vals], "k string, value double").repartition(4)
-    for method in ("partial", "ranked"):
-        d = digest_values(df, ["k"], method=method)
-        r = with_digest_quantiles(d, out="q").first()
-        assert r.total_weight == 1000
-        assert r.q[14] == 0.0  # the grid's 0.5
-
-
-@pytest.mark.parametrize("method", ["partial", "ranked"])
-def test_tail_accuracy_on_skewed_data(spark, method):
+    r = with_digest_quantiles(digest_values(df, ["k"]), out="q").first()
+    assert r.total_weight == 1000
+    assert r.q[14] == 0.0  # the grid's 0.5
+
+
+@pytest.mark.parametrize("name", ["2", "10", "25", "100", "zeros", "smooth", "tails"])
+def test_bounds_hold_built_and_merged(spark, name):
+    """Repeated and smooth values, digested whole and merged from ten uneven days."""
+    rng = np.random.default_rng(11)
+    n = 200_000
+    if name.isdecimal():
+        vals = rng.integers(0, int(name), n).astype(float)
+    else:
+        vals = {"zeros": np.where(rng.random(n) < 0.9, 0.0, rng.gamma(2.0, size=n)),
+                "smooth": rng.normal(size=n), "tails": rng.standard_cauchy(n)}[name]
+    days = rng.choice(10, n, p=np.arange(1, 11) / 55)
+    df = spark.createDataFrame(pd.DataFrame({"day": days, "value": vals})).withColumn("k", F.lit("a")).repartition(40)
+    exact = [(float(v), 1.0) for v in vals]
+    whole = digest_values(df, ["k"]).first()
+    assert check_digest(centroid_list(whole), whole.vmin, whole.vmax, exact) == []
+    merged = merge_digests(digest_values(df, ["k", "day"]), ["k"]).first()
+    assert check_digest(centroid_list(merged), merged.vmin, merged.vmax, exact) == []
+
+
+def test_tail_accuracy_on_skewed_data(spark):
     rng = np.random.default_rng(7)
     vals = rng.lognormal(0.0, 1.5, 200_000)
     df = spark.createDataFrame([(float(v),) for v in vals], "value double") \
         .repartition(16).withColumn("k", F.lit("a"))
-    r = digest_values(df, ["k"], method=method).first()
+    r = digest_values(df, ["k"]).first()
     assert check_digest(centroid_list(r), r.vmin, r.vmax, [(float(v), 1.0) for v in vals]) == []
 
 
