@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridqc.operators.sizing import join_on_keys, small_side
+from gridqc.session import table_path
+from gridqc.sinks import delete_own_path
 
 # Groups (or narrowed value ranges) with at most this many values are ranked
 # directly with a window; larger ones are narrowed by histogram passes first.
@@ -38,8 +42,12 @@ def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "val
                           .otherwise(F.col("_hi")))
               .drop("_lo", "_hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    with_b = join_on_keys(df, small_side(bounds), keys, "inner").withColumn(
-        "bin", F.least(F.floor((F.col(value) - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
+    guess = F.least(F.floor((F.col(value) - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    # Division may round across an edge; the edges themselves decide.
+    below = F.col(value) < F.col("lo") + (F.col("bin") - 1) * width
+    above = (F.col("bin") < bins) & (F.col(value) >= F.col("lo") + F.col("bin") * width)
+    with_b = (join_on_keys(df, small_side(bounds), keys, "inner").withColumn("bin", guess)
+              .withColumn("bin", F.col("bin") - below.cast("int") + above.cast("int")))
     counts = with_b.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     all_bins = bounds.select(*keys, "lo", "hi", "n",
                              F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -54,8 +62,7 @@ def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "val
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], probs, value: str = "value",
-                    max_rank_rows: int = EXACT_RANK_ROWS, bins: int = HISTOGRAM_BINS,
-                    max_passes: int = 12) -> DataFrame:
+                    max_rank_rows: int = EXACT_RANK_ROWS, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Exact quantiles per group: linear between order statistics at rank (n-1)p.
 
     ``probs`` is a list of probabilities, or a DataFrame of (keys, p) rows
@@ -84,8 +91,15 @@ def exact_quantiles(df: DataFrame, keys: list[str], probs, value: str = "value",
             .distinct()
             .select(*keys, "rank", F.col("_mn").alias("lo"), F.col("_mx").alias("hi"),
                     F.lit(0).cast("long").alias("below"), F.col("n").alias("inside")))
-    state = need.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_passes):
+    # Each pass starts from a written table, so plans stay short and a lost executor costs one pass.
+    spark, root, step = df.sparkSession, table_path(df.sparkSession, f"selection/{uuid.uuid4().hex}"), 0
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{root}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{root}/{name}")
+
+    state = written(need, "0")
+    while True:
         wide = state.where((F.col("inside") > max_rank_rows) & (F.col("lo") < F.col("hi")))
         if wide.limit(1).count() == 0:
             break
@@ -108,10 +122,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], probs, value: str = "value",
         moved = moved.select(*keys, "rank", F.col("_bmin").alias("lo"), F.col("_bmax").alias("hi"),
                              (F.col("below") + F.col("_before")).alias("below"),
                              F.col("_c").alias("inside"))
-        nxt = settled.unionByName(moved).persist(StorageLevel.MEMORY_AND_DISK)
-        nxt.count()
-        state.unpersist()
-        state = nxt
+        step += 1
+        state = written(settled.unionByName(moved), str(step))
     # Ranges that collapsed to one value need no ranking.
     const = state.where(F.col("lo") == F.col("hi")).select(*keys, "rank", F.col("lo").alias("_x"))
     open_ = state.where(F.col("lo") < F.col("hi"))
@@ -130,10 +142,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], probs, value: str = "value",
     out = join_on_keys(join_on_keys(t, x0, keys + ["_r0"], "left"), x1, keys + ["_r1"], "left")
     val = F.when(F.col("_x0") == F.col("_x1"), F.col("_x0")).otherwise(
         F.col("_x0") + (F.col("_x1") - F.col("_x0")) * F.col("_frac"))
-    # The result (groups x probabilities) is small; materialise it so the cached
-    # values and search state, which grow with the data, can be released now.
-    result = out.select(*keys, "p", "n", val.alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
-    result.count()
-    state.unpersist()
+    # The result (groups x probabilities) is small; once it is written, the cached
+    # values and search state, which grow with the data, can be released.
+    result = written(out.select(*keys, "p", "n", val.alias("value")), "result")
+    for i in range(step + 1):
+        delete_own_path(spark, f"{root}/{i}")
     vals.unpersist()
     return result

@@ -16,7 +16,7 @@ from gridqc.operators.sizing import join_on_keys, small_side
 from gridqc.operators.stats import exact_quantiles
 from gridqc.plans.baselines import DAY_DIGEST_KEY, distinct_day_digests, month_of_days, slice_digests
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
-from gridqc.plans.report import REPORT_SCHEMA, violation_report
+from gridqc.plans.report import REPORT_SCHEMA, stored_report
 from gridqc.session import table_path
 from gridqc.sinks import read_partitioned
 from gridqc.sources import tables
@@ -29,8 +29,7 @@ def audit_counts(report: DataFrame, grid: DataFrame, catalog: DataFrame, strata:
     """Recompute a date's report one reference month at a time and compare with ``report``.
 
     Fences come straight from each month's baselines (no pivot) and counts
-    from a per-month join of the raw cells, so the check shares no plan with
-    the report builder.  Returns one row per key seen on either side with
+    from a join of the raw cells with them.  Returns one row per key seen on either side with
     ``fence_ok``, ``counts_ok`` and ``status`` ('match', 'mismatch',
     'missing_in_report', 'missing_in_audit').
     """
@@ -46,8 +45,8 @@ def audit_counts(report: DataFrame, grid: DataFrame, catalog: DataFrame, strata:
     v, fin = F.col("value"), is_finite(F.col("value"))
     audit = x.groupBy("model", "period", "reference_month", *KEY).agg(
         F.count_if(fin).alias("a_n_finite"),
-        F.count_if(fin & (v < F.col("fence_low"))).alias("a_left"),
-        F.count_if(fin & (v > F.col("fence_high"))).alias("a_right"),
+        F.count_if(fin & ~F.isnan("fence_low") & (v < F.col("fence_low"))).alias("a_left"),
+        F.count_if(fin & ~F.isnan("fence_high") & (v > F.col("fence_high"))).alias("a_right"),
         F.max("fence_low").alias("a_fence_low"), F.max("fence_high").alias("a_fence_high"))
     r = report.select("model", "period", "reference_month", *KEY, "id_string", "n_finite",
                       "no_of_violations_left", "no_of_violations_right",
@@ -75,9 +74,9 @@ def audit_counts(report: DataFrame, grid: DataFrame, catalog: DataFrame, strata:
 
 
 def audit_report(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataFrame:
-    """Build and store a date's report, then audit the stored copy against raw data."""
+    """Audit a date's stored report against raw data; it is built only if there is none."""
     d = as_date(date)
-    stored = violation_report(spark, data_dir, d)
+    stored = stored_report(spark, data_dir, d)
     m0 = first_of_month(d)
     grid = tables.grid_values(spark, data_dir, m0, add_months(m0, 1))
     return audit_counts(stored, grid, tables.model_catalog(spark, data_dir),

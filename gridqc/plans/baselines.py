@@ -12,9 +12,7 @@ whole month at a time.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +24,8 @@ from gridqc.functions.time import add_months, as_date, first_of_month, utc_date,
 from gridqc.operators.tdigest import DEFAULT_COMPRESSION, digest_values, merge_digests
 from gridqc.plans.prepare import slice_cells
 from gridqc.schemas import BASELINE_SCHEMA, DIGEST_SCHEMA
-from gridqc.session import table_path
-from gridqc.sinks import VersionedTable, read_partitioned, replace_partitions
+from gridqc.session import data_tag, table_path
+from gridqc.sinks import VersionedTable, replace_in_scope
 from gridqc.sources import tables
 
 log = logging.getLogger("gridqc")
@@ -74,13 +72,9 @@ def month_of_days(day_digests: DataFrame, compression: int = DEFAULT_COMPRESSION
 
 # ------------------------------------------------------------------ stores
 
-def _tag(data_dir: str) -> str:
-    return hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-
-
 def baseline_store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """The versioned baseline store a job upserts into, seeded from the stored baselines."""
-    store = VersionedTable(spark, table_path(spark, f"baseline_store/{name}/{_tag(data_dir)}"),
+    store = VersionedTable(spark, table_path(spark, f"baseline_store/{name}/{data_tag(data_dir)}"),
                            BASELINE_SCHEMA)
     if not store.exists():
         seed = tables.baselines(spark, data_dir).dropDuplicates(BASELINE_KEY)
@@ -88,16 +82,11 @@ def baseline_store(spark: SparkSession, data_dir: str, name: str) -> VersionedTa
     return store
 
 
-def write_digests(spark: SparkSession, digests: DataFrame, name: str) -> DataFrame:
-    """Store digests partitioned by model and period (a rerun replaces its periods)."""
-    path = table_path(spark, name)
-    replace_partitions(digests, path, DIGEST_PARTITIONS)
-    return read_partitioned(spark, path, DIGEST_SCHEMA)
-
-
-def _periods_of(df: DataFrame, written: DataFrame) -> DataFrame:
-    keys = df.select("model", "period").distinct()
-    return written.join(keys, ["model", "period"], "left_semi")
+def write_digests(spark: SparkSession, data_dir: str, digests: DataFrame, name: str,
+                  scope: DataFrame) -> DataFrame:
+    """Store digests as all there is of the (model, period) pairs in ``scope``; return those."""
+    return replace_in_scope(spark, digests, table_path(spark, f"{name}/{data_tag(data_dir)}"),
+                            DIGEST_SCHEMA, DIGEST_PARTITIONS, scope)
 
 
 # ------------------------------------------------------------------ jobs
@@ -107,10 +96,9 @@ def build_daily_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = tables.grid_values(spark, data_dir)
     d = slice_digests(grid, tables.model_catalog(spark, data_dir),
                       tables.lat_strata(spark, data_dir), "day", cadence="day")
-    written = write_digests(spark, d, "daily_digests")
     days = tables.grid_values(spark, data_dir).select(
         "model", utc_date(F.col("time")).alias("period")).distinct()
-    return written.join(days, ["model", "period"], "left_semi")
+    return write_digests(spark, data_dir, d, "daily_digests", days)
 
 
 def build_monthly_digests_direct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +106,9 @@ def build_monthly_digests_direct(spark: SparkSession, data_dir: str) -> DataFram
     grid = tables.grid_values(spark, data_dir)
     d = slice_digests(grid, tables.model_catalog(spark, data_dir),
                       tables.lat_strata(spark, data_dir), "month", cadence="month")
-    written = write_digests(spark, d, "monthly_digests")
     months = tables.grid_values(spark, data_dir).select(
         "model", utc_month(F.col("time")).alias("period")).distinct()
-    return written.join(months, ["model", "period"], "left_semi")
+    return write_digests(spark, data_dir, d, "monthly_digests", months)
 
 
 def missing_days(day_digests: DataFrame) -> DataFrame:
@@ -138,20 +125,20 @@ def merge_month_baselines(spark: SparkSession, data_dir: str, model: str = "FCST
                           month="2023-03") -> DataFrame:
     """Merge one model-month of stored daily digests into baselines and upsert them.
 
-    Logs the calendar days without digests and the unreadable or empty
+    Names the calendar days without digests in the log, and counts the unreadable or empty
     payloads it skips.  Returns the merged month as published.
     """
     m0 = first_of_month(as_date(month))
     dd = tables.day_digests(spark, data_dir).where(
         (F.col("model") == model) & (F.col("period") >= F.lit(m0))
         & (F.col("period") < F.lit(add_months(m0, 1))))
-    gaps = missing_days(dd).count()
+    gaps = [f"{r['day']} (tile {r['tile']})" for r in missing_days(dd).orderBy("day", "tile").collect()]
     skipped = distinct_day_digests(dd).where(
         F.col("centroids").isNull() | (F.size("centroids") == 0)).count()
-    log.warning("merge %s %s: %d tile-days without digests, %d unusable payloads skipped",
-                model, m0, gaps, skipped)
-    monthly = write_digests(spark, month_of_days(dd), "merged_monthly_digests")
-    monthly = monthly.where((F.col("model") == model) & (F.col("period") == F.lit(m0)))
+    log.warning("merge %s %s: no digests on %s; %d unusable payloads skipped",
+                model, m0, ", ".join(gaps) or "no day", skipped)
+    scope = spark.createDataFrame([(model, m0)], "model string, period date")
+    monthly = write_digests(spark, data_dir, month_of_days(dd), "merged_monthly_digests", scope)
     batch = to_baselines(monthly)
     store = baseline_store(spark, data_dir, "merge_month")
     store.upsert(batch, BASELINE_KEY)
@@ -161,9 +148,9 @@ def merge_month_baselines(spark: SparkSession, data_dir: str, model: str = "FCST
 def refresh_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every month the stored daily digests cover and upsert it; return the whole store."""
     dd = tables.day_digests(spark, data_dir)
-    monthly = write_digests(spark, month_of_days(dd), "refreshed_monthly_digests")
     months = dd.select("model", F.trunc("period", "month").alias("period")).distinct()
-    batch = to_baselines(monthly.join(months, ["model", "period"], "left_semi"))
+    batch = to_baselines(write_digests(spark, data_dir, month_of_days(dd), "refreshed_monthly_digests",
+                                       months))
     store = baseline_store(spark, data_dir, "refresh")
     store.upsert(batch, BASELINE_KEY)
     return store.read()
@@ -174,7 +161,7 @@ def build_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass over the raw values digests every slice at its model's own
     cadence (a day or a month) and stores the result once.  Day-cadence
-    digests are then kept as the daily digest table and merged per month;
+    digests are then merged per month;
     month-cadence digests are already monthly.  The months are upserted
     into the baseline store and returned.
     """
@@ -185,16 +172,15 @@ def build_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     present = (grid.join(cadence, "model")
                .select("model", F.when(F.col("cadence") == "day", utc_date(F.col("time")))
                        .otherwise(utc_month(F.col("time"))).alias("period")).distinct())
-    stored = write_digests(spark, slice_digests(grid, catalog, strata, "cadence"),
-                           "period_digests").join(present, ["model", "period"], "left_semi")
+    stored = write_digests(spark, data_dir, slice_digests(grid, catalog, strata, "cadence"),
+                           "period_digests", present)
     by_cadence = stored.join(cadence, "model")
-    daily = write_digests(spark, by_cadence.where(F.col("cadence") == "day").drop("cadence"),
-                          "daily_digests").join(present, ["model", "period"], "left_semi")
+    daily = by_cadence.where(F.col("cadence") == "day").drop("cadence")
     from_days = month_of_days(daily.withColumn("tile", F.lit(0).cast("long")))
     direct = by_cadence.where(F.col("cadence") != "day").drop("cadence")
-    monthly = write_digests(spark, from_days.unionByName(direct), "baseline_monthly_digests")
     months = present.select("model", F.trunc("period", "month").alias("period")).distinct()
-    monthly = monthly.join(months, ["model", "period"], "left_semi")
+    monthly = write_digests(spark, data_dir, from_days.unionByName(direct), "baseline_monthly_digests",
+                            months)
     batch = to_baselines(monthly)
     store = baseline_store(spark, data_dir, "build")
     store.upsert(batch, BASELINE_KEY)

@@ -23,7 +23,7 @@ from gridqc.operators.stats import exact_quantiles, histogram, slice_moments
 from gridqc.operators.strata import assign_strata
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.plans.report import report_of_date
-from gridqc.session import table_path
+from gridqc.session import data_tag, table_path
 from gridqc.sinks import VersionedTable, read_partitioned
 from gridqc.sources import tables
 from gridqc.sources.tables import GRID_COLUMNS
@@ -246,7 +246,8 @@ def quantile_matrix(spark: SparkSession, data_dir: str, model: str = "FCST9",
     b = distinct_baselines(tables.baselines(spark, data_dir)).where(
         (F.col("model") == model) & (F.col("year") == m0.year) & (F.col("month") == m0.month)
         & F.col("id_string").isin(slices))
-    z = F.arrays_zip(F.col("quantile_list").alias("p"), F.col("quantiles").alias("v"))
+    values = F.coalesce("quantiles", F.array().cast("array<double>"))
+    z = F.arrays_zip(F.col("quantile_list").alias("p"), values.alias("v"))
     pts = b.select("id_string", F.inline(z)).where(F.col("p").isNotNull())
     aggs = [F.max(F.when(F.col("id_string") == s, F.col("v"))).alias(f"s{i + 1}")
             for i, s in enumerate(slices)]
@@ -294,8 +295,9 @@ def export_slices(spark: SparkSession, data_dir: str, model: str = "FCST9", mont
     cells = join_on_keys(cells, small_side(keys), KEY, "left_semi")
     out = cells.select("model", "collection", "variable", "level", "stratum", "time", "lat",
                        "lon", "value")
-    path = table_path(spark, "exported_slices")
-    out.write.mode("overwrite").partitionBy("collection", "variable").parquet(path)
+    path = table_path(spark, f"exported_slices/{data_tag(data_dir)}")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("collection", "variable").parquet(path))
     back = spark.read.parquet(path)
     return back.select("model", "collection", "variable", "level", "stratum", "time", "lat",
                        "lon", "value")
@@ -511,7 +513,9 @@ def report_summary(spark: SparkSession, data_dir: str, date="2024-02-15") -> Dat
     q = exact_quantiles(long, ["column"], [0.25, 0.5, 0.75])
     qw = q.groupBy("column").agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
                                    for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
-    return mom.join(qw, "column", "left").select("column", "count", "mean", "std", "min", "q25",
+    every = spark.createDataFrame([(c,) for c in REPORT_NUMERIC], "column string")
+    found = every.join(mom, "column", "left").join(qw, "column", "left").fillna(0, ["count"])
+    return found.select("column", "count", "mean", "std", "min", "q25",
                                                  "q50", "q75", "max")
 
 

@@ -20,8 +20,8 @@ from gridqc.functions.time import REFERENCE_OFFSETS, add_months, as_date, first_
 from gridqc.operators.checks import (attach_quantiles, baselines_of_months, count_violations,
                                      fences_by_data_month)
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
-from gridqc.session import table_path
-from gridqc.sinks import read_partitioned, replace_partitions
+from gridqc.session import data_tag, table_path
+from gridqc.sinks import VersionedTable, replace_in_scope
 from gridqc.sources import tables
 
 REPORT_SCHEMA = T.StructType([
@@ -95,27 +95,46 @@ def _inputs(spark, data_dir):
             tables.baselines(spark, data_dir))
 
 
-def write_report(spark: SparkSession, report: DataFrame, name: str = "violation_report") -> str:
-    """Store report rows, replacing only their (model, period, reference month) partitions."""
-    path = table_path(spark, name)
-    replace_partitions(report, path, REPORT_PARTITIONS)
-    return path
+def report_scope(catalog: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Partitions of the reports from day ``first`` to ``last`` of a month.
+
+    Each day for day-cadence models, the month for others, and each with its
+    three history months.
+    """
+    month = first_of_month(first)
+    history = F.array(*[F.lit(add_months(month, -k)) for k in REFERENCE_OFFSETS])
+    days = F.sequence(F.lit(first), F.lit(last))
+    return (catalog.select("model", F.explode(F.when(F.col("cadence") == "day", days)
+                                              .otherwise(F.array(F.lit(month)))).alias("period"))
+            .withColumn("reference_month", F.explode(history)))
+
+
+def report_path(spark: SparkSession, data_dir: str, name: str = "violation_report") -> str:
+    return table_path(spark, f"{name}/{data_tag(data_dir)}")
 
 
 def violation_report(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataFrame:
     """Build, store and return the violation report of one date.
 
     The stored copy is partitioned by model, period and reference month; a
-    rerun replaces its own partitions only.  Returns the stored rows of the
-    date's periods.
+    rerun replaces the date's partitions whole and no others.
     """
     d = as_date(date)
     catalog, strata, baselines = _inputs(spark, data_dir)
     report = violation_report_frame(_month_grid(spark, data_dir, d), catalog, strata,
                                     baselines, d)
-    path = write_report(spark, report)
-    stored = read_partitioned(spark, path, REPORT_SCHEMA)
-    return stored.where(F.col("period").isin(d, first_of_month(d)))
+    return replace_in_scope(spark, report, report_path(spark, data_dir), REPORT_SCHEMA,
+                            REPORT_PARTITIONS, report_scope(catalog, d, d))
+
+
+def stored_report(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataFrame:
+    """The stored violation report of one date, built first if there is none."""
+    d = as_date(date)
+    store = VersionedTable(spark, report_path(spark, data_dir), REPORT_SCHEMA, tuple(REPORT_PARTITIONS))
+    scope = report_scope(tables.model_catalog(spark, data_dir), d, d)
+    if not store.exists() or store.current_versions().join(scope, REPORT_PARTITIONS, "left_semi").isEmpty():
+        return violation_report(spark, data_dir, d)
+    return store.read().join(scope, REPORT_PARTITIONS, "left_semi")
 
 
 def check_period(spark: SparkSession, data_dir: str, month="2024-03") -> DataFrame:
@@ -123,10 +142,10 @@ def check_period(spark: SparkSession, data_dir: str, month="2024-03") -> DataFra
     m0 = first_of_month(as_date(month))
     catalog, strata, baselines = _inputs(spark, data_dir)
     report = check_period_frame(_month_grid(spark, data_dir, m0), catalog, strata, baselines, m0)
-    path = write_report(spark, report, "check_period")
-    stored = read_partitioned(spark, path, REPORT_SCHEMA)
-    return (stored.where((F.col("period") >= F.lit(m0)) & (F.col("period") < F.lit(add_months(m0, 1))))
-            .drop("quantile_values", "q_list"))
+    last = add_months(m0, 1) - dt.timedelta(days=1)
+    stored = replace_in_scope(spark, report, report_path(spark, data_dir, "check_period"), REPORT_SCHEMA,
+                              REPORT_PARTITIONS, report_scope(catalog, m0, last))
+    return stored.drop("quantile_values", "q_list")
 
 
 def report_of_date(spark: SparkSession, data_dir: str, date, with_quantiles=False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -65,6 +66,12 @@ def warehouse_root(spark: SparkSession) -> str:
     return os.path.join(ckpt.rstrip("/"), "gridqc")
 
 
+def data_tag(data_dir: str) -> str:
+    """Short fixed name of a data folder, so that tables made from different folders stay apart."""
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.md5(where.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named gridqc table under the warehouse root."""
     return f"{warehouse_root(spark)}/{name}"

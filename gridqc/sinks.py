@@ -145,3 +145,16 @@ class VersionedTable:
             return self.publish(merged, touched if self.partition_cols else None)
         finally:
             delete_own_path(self.spark, staging)
+
+
+def replace_in_scope(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
+                     partition_cols: list[str], scope: DataFrame) -> DataFrame:
+    """Publish ``df`` as the whole content of the partitions in ``scope``, and return them.
+
+    ``scope`` lists every partition that the run covered.  One without rows
+    becomes empty, so results that no longer hold do not outlive a rerun.
+    """
+    store = VersionedTable(spark, path, schema, tuple(partition_cols))
+    scope = scope.select(*partition_cols).distinct()
+    store.publish(df.hint("rebalance", *partition_cols), scope)
+    return store.read().join(small_side(scope), partition_cols, "left_semi")

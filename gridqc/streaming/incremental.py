@@ -10,8 +10,6 @@ restart from the checkpoint resumes where the last committed batch ended.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ from gridqc.plans.baselines import (BASELINE_KEY, baseline_store, month_of_days,
                                     to_baselines)
 from gridqc.plans.prepare import slice_cells
 from gridqc.schemas import DIGEST_SCHEMA
-from gridqc.session import table_path
+from gridqc.session import data_tag, table_path
 from gridqc.sinks import path_exists, read_partitioned, replace_partitions
 from gridqc.sources import tables
 from pyspark.sql import types as T
@@ -55,7 +53,7 @@ def grid_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _state_root(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = data_tag(source)
     return table_path(spark, f"streams/{name}/{tag}")
 
 
