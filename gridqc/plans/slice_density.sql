@@ -22,7 +22,7 @@ WITH kept AS (
     FROM f GROUP BY ALL
 ), binned AS (
     SELECT f.model, f.month, f.collection, f.variable, f.level, f.stratum,
-           CAST(1 + len(list_filter(range(1, 100), i -> f.value >= b.lo + i * ((b.hi - b.lo) / 100.0)))
+           CAST(1 + len(list_filter(range(1, 100), lambda i: f.value >= b.lo + i * ((b.hi - b.lo) / 100.0)))
                 AS INTEGER) AS bin
     FROM f JOIN bounds b ON f.model = b.model AND f.month = b.month AND f.collection = b.collection
         AND f.variable = b.variable AND f.level IS NOT DISTINCT FROM b.level AND f.stratum = b.stratum

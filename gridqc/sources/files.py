@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import logging
+import zipfile
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ from gridqc.sources import tables
 LEVEL_ALIASES = ["lev", "level", "pressure"]
 LAT_ALIASES = ["lat", "latitude", "y"]
 TIME_ALIASES = ["time", "valid_time", "datetime"]
+LONGITUDE_NAMES = ["lon", "longitude", "x"]
+
+log = logging.getLogger("gridqc")
 
 
 def render_template(template: Column, day: Column) -> Column:
@@ -184,49 +190,42 @@ GRID_CELL_SCHEMA = T.StructType([
 ])
 
 
-def decode_npz(path: str, content: bytes):
+def decode_npz(path: str, content: bytes, lat: str, time: str, lev: str | None) -> dict[str, list]:
     """Decode one ``.npz`` grid file into column arrays.
 
-    The archive holds ``time`` (datetime64), ``lat``, ``lon``, optional
-    ``lev`` and one array per variable shaped (time, [lev,] lat, lon).  An
-    optional ``<var>__fill`` scalar marks missing cells and
-    ``<var>__scale`` / ``<var>__offset`` unpack stored integers.
+    ``lat``, ``time`` and ``lev`` are the names of its coordinates; longitude goes by one of
+    ``LONGITUDE_NAMES``.  Time counts seconds since 1970 in UTC.  Every other member is a
+    variable over (time, [level,] latitude, longitude).  Members such as
+    ``name:_FillValue``, ``name:scale_factor`` and ``name:add_offset`` describe
+    how it is stored.
     """
     z = np.load(io.BytesIO(content), allow_pickle=False)
-    coords = {"time", "lat", "lon", "lev"}
-    times = z["time"].astype("datetime64[us]").astype(np.int64)
-    lat, lon = z["lat"].astype(float), z["lon"].astype(float)
-    lev = z["lev"].astype(float) if "lev" in z.files else None
+    lon = next(n for n in LONGITUDE_NAMES if n in z.files)
+    axes = {"time": z[time].astype(np.int64) * 1_000_000, "lat": z[lat].astype(float), "lon": z[lon].astype(float)}
+    level = z[lev].astype(float) if lev in z.files else np.array([np.nan])
     out = {k: [] for k in GRID_CELL_SCHEMA.fieldNames()}
-    for var in sorted(f for f in z.files if f not in coords and "__" not in f):
-        a = z[var]
-        data = a.astype(float)
-        if f"{var}__fill" in z.files:
-            data = np.where(a == z[f"{var}__fill"], np.nan, data)
-        if f"{var}__scale" in z.files:
-            data = data * float(z[f"{var}__scale"])
-        if f"{var}__offset" in z.files:
-            data = data + float(z[f"{var}__offset"])
-        if data.ndim == 3:
-            t, y, x = np.meshgrid(times, lat, lon, indexing="ij")
-            lv = np.full(data.size, np.nan)
-        else:
-            t, lv, y, x = np.meshgrid(times, lev, lat, lon, indexing="ij")
-            lv = lv.ravel()
-        out["path"].append(np.full(data.size, path, dtype=object))
-        out["variable"].append(np.full(data.size, var, dtype=object))
-        out["time"].append(t.ravel())
-        out["level"].append(lv)
-        out["lat"].append(y.ravel())
-        out["lon"].append(x.ravel())
-        out["value"].append(data.ravel())
+    for var in sorted(f for f in z.files if f not in (lat, time, lev, lon) and ":" not in f):
+        said = lambda name, default, of=var: z[f"{of}:{name}"].item() if f"{of}:{name}" in z.files else default
+        stored = z[var]
+        data = stored * float(said("scale_factor", 1.0)) + float(said("add_offset", 0.0))
+        data = np.where(stored == said("_FillValue", np.nan), np.nan, data)
+        levels = level if data.ndim == 4 else np.array([np.nan])
+        grid = np.meshgrid(axes["time"], levels, axes["lat"], axes["lon"], indexing="ij")
+        for name, column in zip(("time", "level", "lat", "lon", "value"), (*grid, data)):
+            out[name].append(column.ravel())
+        for name, value in (("path", path), ("variable", var)):
+            out[name].append(np.full(data.size, value, dtype=object))
     return out
 
 
 def _decode_batches(batches):
     for rb in batches:
-        for path, content in zip(rb.column("path").to_pylist(), rb.column("content").to_pylist()):
-            cols = decode_npz(path, content)
+        for file in rb.to_pylist():
+            try:
+                cols = decode_npz(file["path"], file["content"], file["lat_name"], file["time_name"], file["lev_name"])
+            except (ValueError, KeyError, EOFError, OSError, StopIteration, zipfile.BadZipFile, zlib.error):
+                log.warning("cannot decode %s", file["path"])
+                continue
             if not cols["path"]:
                 continue
             arrays = []
@@ -244,22 +243,19 @@ def _decode_batches(batches):
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def scan_grid(spark: SparkSession, paths: list[str] | DataFrame,
-              files_per_task: int = 1) -> DataFrame:
+def scan_grid(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Decode grid files into one row per cell, in parallel on the executors.
 
-    ``paths`` is a list of file paths or a DataFrame with a ``path`` column
-    (for example the output of :func:`discover_files`).  Files are read with
-    Spark's ``binaryFile`` source and decoded inside ``mapInArrow``, one file
-    at a time, so no file passes through the driver.  Level is NULL for 2-D
-    variables and missing cells are NaN.
+    ``files`` has ``path`` and ``content``, from a stored table or Spark's ``binaryFile`` source;
+    ``manifest`` names each file's coordinates.  Files are decoded one at a time.
+    Those without variables are no grid files and are passed over, and damaged ones
+    are named in the log.  Level is NULL for 2-D variables and missing cells are NaN.
     """
-    if isinstance(paths, DataFrame):
-        plist = paths.select("path").distinct()
-        raw = spark.read.format("binaryFile").load(
-            [r.path for r in plist.toLocalIterator()])
-    else:
-        raw = spark.read.format("binaryFile").load(list(paths))
-    raw = raw.select(F.regexp_replace("path", "^file:", "").alias("path"), "content")
-    n = max(1, raw.rdd.getNumPartitions())
-    return raw.repartition(n).mapInArrow(_decode_batches, GRID_CELL_SCHEMA)
+    named = manifest.where("n_vars > 0").select("path", "lat_name", "time_name", "lev_name")
+    return files.select("path", "content").join(named, "path").mapInArrow(_decode_batches, GRID_CELL_SCHEMA)
+
+
+def archived_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the archived grid files."""
+    files = spark.read.parquet(tables.table_location(data_dir, "grid_files"))
+    return scan_grid(files, tables.file_manifest(spark, data_dir))

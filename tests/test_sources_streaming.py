@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,28 +11,39 @@ from pyspark.sql import functions as F
 from gridqc.functions.keys import KEY
 from gridqc.plans.baselines import slice_digests
 from gridqc.sources import tables
-from gridqc.sources.files import scan_grid
+from gridqc.sources.files import archived_cells, scan_grid
 from gridqc.streaming.incremental import stream_digests_to
 
 
-def test_scan_grid_applies_fill_and_scale(spark, tmp_path):
-    times = np.array(["2024-02-15T00:00", "2024-02-15T06:00"], dtype="datetime64[us]")
-    lat, lon, lev = np.array([-90.0, 0.0, 90.0]), np.array([0.0, 90.0]), np.array([850.0, 500.0])
-    packed = np.arange(2 * 3 * 2, dtype=np.int16).reshape(2, 3, 2)
-    packed[0, 0, 0] = -999
-    prof = np.ones((2, 2, 3, 2))
-    path = tmp_path / "m.c1.20240215.npz"
-    np.savez(path, time=times, lat=lat, lon=lon, lev=lev, t2m=packed, t2m__fill=np.int16(-999),
-             t2m__scale=np.float64(0.5), t2m__offset=np.float64(1.0), tair=prof)
-    cells = scan_grid(spark, [str(path)])
-    flat = cells.where(F.col("variable") == "t2m").orderBy("time", "lat", "lon").collect()
-    assert len(flat) == 12 and all(r.level is None for r in flat)
-    assert np.isnan(flat[0].value)
-    assert [r.value for r in flat[1:4]] == [1.0 + 0.5 * k for k in (1, 2, 3)]
-    assert flat[0].time == dt.datetime(2024, 2, 15, 0, 0)
-    prof_rows = cells.where(F.col("variable") == "tair")
-    assert prof_rows.count() == 24
-    assert {r.level for r in prof_rows.select("level").distinct().collect()} == {850.0, 500.0}
+def test_scan_grid_applies_fill_and_scale(spark):
+    """One whole file, one cut short on purpose, and one that is no grid file."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **{
+        "valid_time": np.array([1_706_745_600]), "y": np.array([0.0, 0.5]), "x": np.array([10.0]),
+        "pressure": np.array([850.0, 500.0]), "flat": np.array([[[3], [-99]]], np.int16),
+        "flat:_FillValue": np.int16(-99), "flat:scale_factor": np.float64(0.5), "flat:add_offset": np.float64(1.0),
+        "deep": np.arange(4, dtype=np.float32).reshape(1, 2, 2, 1)})
+    whole = buffer.getvalue()
+    files = spark.createDataFrame([("a", whole), ("b", whole[:300]), ("c", b"text")], "path string, content binary")
+    manifest = spark.createDataFrame([(p, n, "y", "valid_time", "pressure") for p, n in (("a", 2), ("b", 2), ("c", 0))],
+                                     "path string, n_vars int, lat_name string, time_name string, lev_name string")
+    got = {(r.variable, r.level, r.lat): (r.value, r.time.timestamp()) for r in scan_grid(files, manifest).collect()}
+    assert {v[1] for v in got.values()} == {1_706_745_600}
+    assert np.isnan(got.pop(("flat", None, 0.5))[0])
+    assert {k: v[0] for k, v in got.items()} == {
+        ("flat", None, 0.0): 2.5, ("deep", 850.0, 0.0): 0.0, ("deep", 850.0, 0.5): 1.0,
+        ("deep", 500.0, 0.0): 2.0, ("deep", 500.0, 0.5): 3.0}
+
+
+def test_archived_cells_hold_the_landed_values(spark, small_dir):
+    where = ["path", "variable", "time", "level", "lat", "lon"]
+    cells = archived_cells(spark, small_dir)
+    landed = (spark.read.parquet(f"{small_dir}/grid_values.parquet").where("value = value AND abs(value) < 1e30")
+              .join(cells.select("path").distinct(), "path").toPandas())
+    both = landed.merge(cells.toPandas(), on=where)
+    assert len(landed) > 0 and set(landed["path"] + landed["variable"]) == set(both["path"] + both["variable"])
+    off = (both["value_x"] - both["value_y"]).abs() / both["value_x"].abs().clip(lower=1e-30)
+    assert off.median() < 1e-3
 
 
 def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
