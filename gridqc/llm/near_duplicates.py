@@ -36,7 +36,9 @@ _BAND_CODES = np.random.default_rng(8).integers(1, 2**63, BAND_BINS, dtype=np.ui
 # Hashes looked at together: several rounds of a small set, or one round of a large one.
 _AT_ONCE = 2048
 # Documents on either side of one task of the pairwise confirmation.
-BLOCK_DOCS = 2048
+BLOCK_DOCS = 1024
+# Documents whose sets leave a task together.
+SETS_AT_ONCE = 500
 
 
 def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
@@ -82,10 +84,11 @@ def _shingle_sets(size: int):
     schema = pa.schema([("id", pa.int64()), ("items", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(i, SETS_AT_ONCE) for batch in batches
+                     for i in range(0, batch.num_rows, SETS_AT_ONCE)):
             sets = [np.unique(shingles(words, size)).view(np.int64)
-                    for _, words, _, _ in words_by_row(batch.column(1))]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))],
+                    for _, words, _, _ in words_by_row(part.column(1))]
+            yield pa.record_batch([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
                                   schema=schema)
     return run
 
