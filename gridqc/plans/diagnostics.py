@@ -500,6 +500,14 @@ REPORT_NUMERIC = ["n_finite", "no_of_violations_left", "no_of_violations_right",
                   "no_of_total_violations", "fence_low", "fence_high"]
 
 
+def half_open_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells and finite cells of each slice, with every cell in exactly one latitude band."""
+    catalog, strata = _catalog_strata(spark, data_dir)
+    cells = slice_cells(tables.grid_values(spark, data_dir), catalog, None, period_rule=None)
+    return (assign_strata(cells, strata, half_open=True).groupBy("model", *KEY)
+            .agg(F.count("*").alias("n_cells"), F.count_if(is_finite(F.col("value"))).alias("n_finite")))
+
+
 def report_summary(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric report column."""
     report = report_of_date(spark, data_dir, date)

@@ -204,3 +204,29 @@ def violations_page_job(spark: SparkSession, data_dir: str, date="2024-02-15",
                         position: int = 3) -> DataFrame:
     """The report row at a given rank of a date's report."""
     return violations_page(report_of_date(spark, data_dir, date), position)
+
+
+def violation_runs(reports: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a slice breaks its fences, from daily reports.
+
+    A day without violations, or without data, ends a run; a single day is a run too.
+    """
+    key = ["model", "reference_month", "id_string", *KEY]
+    days = Window.partitionBy(*key).orderBy("period")
+    total = F.col("no_of_total_violations")
+    # Consecutive days less their position give the same date.
+    return (reports.where(total > 0)
+            .withColumn("_run", F.date_sub("period", F.row_number().over(days)))
+            .groupBy(*key, "_run")
+            .agg(F.min("period").alias("first_day"), F.max("period").alias("last_day"),
+                 F.count("*").cast("int").alias("n_days"),
+                 F.sum("no_of_violations_left").alias("left"), F.sum("no_of_violations_right").alias("right"),
+                 F.sum(total).alias("total"),
+                 F.max(F.struct(total, -F.unix_date("period"), "period"))["period"].alias("worst_day"))
+            .drop("_run"))
+
+
+def persistent_violations(spark: SparkSession, data_dir: str, month="2024-03") -> DataFrame:
+    """Runs of days with violations in a month, for day-cadence models."""
+    daily = tables.model_catalog(spark, data_dir).where("cadence = 'day'").select("model")
+    return violation_runs(check_period(spark, data_dir, month).join(daily, "model", "left_semi"))

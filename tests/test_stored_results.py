@@ -90,3 +90,14 @@ def test_exact_quantiles_narrow_any_range(spark):
     probs = [0.0, 0.01, 0.5, 0.77, 1.0]
     got = exact_quantiles(df, ["k"], probs, max_rank_rows=5, bins=4).orderBy("p").collect()
     assert [r.value for r in got] == pytest.approx(np.quantile(values, probs).tolist())
+
+
+def test_runs_of_days_with_violations(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    counts = {1: 2, 2: 5, 3: 5, 4: 0, 5: 1, 8: 4}
+    rows_in = [("M", day(d), day(1), "c|v|None|S", "c", "v", None, "S", 9, 1 if n else 0, max(n - 1, 0), n,
+                0.0, 1.0, None, None) for d, n in counts.items()]
+    got = report.violation_runs(spark.createDataFrame(rows_in, REPORT_SCHEMA)).orderBy("first_day").collect()
+    assert [(r.first_day, r.last_day, r.n_days, r.left, r.right, r.total, r.worst_day) for r in got] == [
+        (day(1), day(3), 3, 3, 9, 12, day(2)), (day(5), day(5), 1, 1, 0, 1, day(5)),
+        (day(8), day(8), 1, 1, 3, 4, day(8))]
