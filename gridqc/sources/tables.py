@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridqc.functions.time import utc_bounds
+from gridqc.sinks import VersionedTable
 
 GRID_COLUMNS = ["path", "model", "collection", "variable", "units", "time", "level",
                 "lat", "lon", "value", "ingested_at"]
@@ -77,7 +78,7 @@ def read_digests(spark: SparkSession, path: str, schema, model: str | None = Non
     ``require`` a range that holds no digest at all raises
     ``FileNotFoundError`` instead of returning nothing.
     """
-    df = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    df = VersionedTable(spark, path, schema, ("model", "period")).read()
     if model is not None:
         df = df.where(F.col("model") == model)
     if start is not None:

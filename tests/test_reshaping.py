@@ -11,7 +11,7 @@ from gridqc.operators.checks import incomplete_rows
 from gridqc.operators.observations import array_rows_to_observations, wide_to_observations
 from gridqc.plans.baselines import build_daily_digests
 from gridqc.schemas import DIGEST_SCHEMA
-from gridqc.session import table_path
+from gridqc.session import data_tag, table_path
 from gridqc.sources.tables import read_digests
 
 
@@ -47,7 +47,7 @@ def test_incomplete_rows_catch_null_and_nan(spark):
 
 def test_read_digests_prunes_and_requires(spark, small_dir):
     build_daily_digests(spark, small_dir)
-    path = table_path(spark, "daily_digests")
+    path = table_path(spark, f"daily_digests/{data_tag(small_dir)}")
     feb = read_digests(spark, path, DIGEST_SCHEMA, "FCST9", dt.date(2024, 2, 1), dt.date(2024, 3, 1))
     periods = {r.period for r in feb.select("period").distinct().collect()}
     assert periods and all(dt.date(2024, 2, 1) <= p < dt.date(2024, 3, 1) for p in periods)
