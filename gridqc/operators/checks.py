@@ -33,7 +33,7 @@ def baselines_of_months(baselines: DataFrame, months) -> DataFrame:
     """
     from functools import reduce
     tests = [(F.col("year") == m.year) & (F.col("month") == m.month) for m in months]
-    return baselines.where(reduce(lambda a, b: a | b, tests))
+    return baselines.where(reduce(lambda a, b: a | b, tests, F.lit(False)))
 
 
 def baseline_fences(baselines: DataFrame, **fence_args) -> DataFrame:

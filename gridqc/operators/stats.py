@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridqc.operators.sizing import join_on_keys, small_side
@@ -27,13 +27,16 @@ def slice_moments(df: DataFrame, keys: list[str], value: str = "value",
         F.min(v).alias("vmin"), F.max(v).alias("vmax"))
 
 
-def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "value") -> DataFrame:
+def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "value",
+              also: dict[str, Column] | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins from each group's min to max.
 
     Follows NumPy: the last bin is closed at the maximum, and a constant
     group's range is widened by 0.5 each way.  Empty bins are listed with a
-    zero count.  ``df`` holds finite values only.
+    zero count.  ``df`` holds finite values only.  ``also`` names conditions on
+    its rows whose matches are counted per bin too.
     """
+    also = also or {}
     bounds = (df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
                                     F.count(F.lit(1)).alias("n"))
               .withColumn("lo", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5)
@@ -48,7 +51,8 @@ def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "val
     above = (F.col("bin") < bins) & (F.col(value) >= F.col("lo") + F.col("bin") * width)
     with_b = (join_on_keys(df, small_side(bounds), keys, "inner").withColumn("bin", guess)
               .withColumn("bin", F.col("bin") - below.cast("int") + above.cast("int")))
-    counts = with_b.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = with_b.groupBy(*keys, "bin").agg(
+        F.count(F.lit(1)).alias("count"), *[F.count_if(test).alias(name) for name, test in also.items()])
     all_bins = bounds.select(*keys, "lo", "hi", "n",
                              F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = join_on_keys(all_bins, counts, keys + ["bin"], "left")
@@ -57,7 +61,7 @@ def histogram(df: DataFrame, keys: list[str], bins: int = 100, value: str = "val
                       (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
                       F.when(F.col("bin") == bins, F.col("hi"))
                       .otherwise(F.col("lo") + F.col("bin") * w).alias("bin_hi"),
-                      F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("count", *also)],
                       "n")
 
 

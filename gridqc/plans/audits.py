@@ -18,7 +18,7 @@ from gridqc.plans.baselines import DAY_DIGEST_KEY, distinct_day_digests, month_o
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.plans.report import REPORT_SCHEMA, stored_report
 from gridqc.session import table_path
-from gridqc.sinks import read_partitioned
+from gridqc.sinks import log_rows
 from gridqc.sources import tables
 
 log = logging.getLogger("gridqc")
@@ -77,10 +77,9 @@ def audit_report(spark: SparkSession, data_dir: str, date="2024-02-15") -> DataF
     """Audit a date's stored report against raw data; it is built only if there is none."""
     d = as_date(date)
     stored = stored_report(spark, data_dir, d)
-    m0 = first_of_month(d)
-    grid = tables.grid_values(spark, data_dir, m0, add_months(m0, 1))
-    return audit_counts(stored, grid, tables.model_catalog(spark, data_dir),
-                        tables.lat_strata(spark, data_dir), tables.baselines(spark, data_dir), d)
+    return audit_counts(stored, tables.checked_values(spark, data_dir, d),
+                        tables.model_catalog(spark, data_dir), tables.lat_strata(spark, data_dir),
+                        tables.baselines(spark, data_dir), d)
 
 
 def audit_baselines(spark: SparkSession, data_dir: str, model: str = "FCST9") -> DataFrame:
@@ -166,15 +165,5 @@ def salvage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("n_usable") < F.col("n_digests"), F.lit("partial")).otherwise(F.lit("ok")))
     out = out.withColumn("status", status)
     skipped = out.where(F.col("status") == "skip").select("digest_path", "n_digests")
-
-    # Executors log the skipped payloads, so the list never passes through the driver.
-    # A local function is shipped by value, so workers need no gridqc install.
-    def log_skipped(rows) -> None:
-        import logging as worker_logging
-        logger = worker_logging.getLogger("gridqc")
-        for r in rows:
-            logger.warning("skipping unusable digest payload %s (%d digests)", r.digest_path,
-                           r.n_digests)
-
-    skipped.foreachPartition(log_skipped)
+    log_rows(skipped.select(F.lit("skipping unusable digest payload"), "*"))
     return out

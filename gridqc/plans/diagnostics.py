@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -309,8 +310,7 @@ def map_frames(spark: SparkSession, data_dir: str, model: str = "FCST9",
     d = as_date(date)
     keys = _parse_keys(spark, [slice_key])
     catalog, strata = _catalog_strata(spark, data_dir)
-    grid = tables.grid_values(spark, data_dir, d, add_months(d, 1)).where(
-        (F.col("model") == model) & (utc_date(F.col("time")) == F.lit(d)))
+    grid = tables.grid_values(spark, data_dir, d, d + dt.timedelta(days=1)).where(F.col("model") == model)
     cells = slice_cells(grid, catalog, strata, period_rule=None)
     cells = join_on_keys(cells, small_side(keys), KEY, "left_semi")
     times = cells.select("model", *KEY, "time").distinct()
@@ -410,7 +410,7 @@ def missing_baselines(spark: SparkSession, data_dir: str, date="2024-03-15") ->
     d = as_date(date)
     m0 = first_of_month(d)
     catalog, strata = _catalog_strata(spark, data_dir)
-    g = apply_catalog(tables.grid_values(spark, data_dir, m0, add_months(m0, 1)), catalog,
+    g = apply_catalog(tables.checked_values(spark, data_dir, d), catalog,
                       with_cadence=True).where(day_or_month_filter(d))
     slices = assign_strata(g.select("model", "collection", "variable", "level", "lat"),
                            strata).select("model", *KEY).distinct()
@@ -428,10 +428,9 @@ def missing_baselines(spark: SparkSession, data_dir: str, date="2024-03-15") ->
 def outlier_cells(spark: SparkSession, data_dir: str, date="2024-02-15", k: int = 12) -> DataFrame:
     """Raw cells outside their slice's fence for one date and reference month, with side."""
     d = as_date(date)
-    m0 = first_of_month(d)
-    ref = add_months(m0, -k)
+    ref = add_months(first_of_month(d), -k)
     catalog, strata = _catalog_strata(spark, data_dir)
-    grid = tables.grid_values(spark, data_dir, m0, add_months(m0, 1))
+    grid = tables.checked_values(spark, data_dir, d)
     cells = slice_cells(grid, catalog, strata, period_rule=None, row_filter=day_or_month_filter(d))
     f = baseline_fences(tables.baselines(spark, data_dir)).where(
         (F.col("year") == ref.year) & (F.col("month") == ref.month)).select(
@@ -475,8 +474,7 @@ def priority_violations(spark: SparkSession, data_dir: str, date="2024-02-15") -
     pri = cons.where(F.col("is_priority")).select("variable")
     report = report.join(small_side(pri), "variable", "left_semi")
     catalog, strata = _catalog_strata(spark, data_dir)
-    grid = tables.grid_values(spark, data_dir, d, add_months(d, 1)).where(
-        utc_date(F.col("time")) == F.lit(d))
+    grid = tables.grid_values(spark, data_dir, d, d + dt.timedelta(days=1))
     cells = slice_cells(grid, catalog, strata, period_rule=None)
     counts = constraint_counts(cells, cons, ["model"] + KEY)
     out = join_on_keys(report, counts.select("model", *KEY, "n_negative", "n_outside"),

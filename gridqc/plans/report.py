@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridqc.functions.keys import KEY, slice_id
+from gridqc.functions.predicates import is_finite
 from gridqc.functions.time import REFERENCE_OFFSETS, add_months, as_date, first_of_month, utc_month
 from gridqc.operators.checks import (attach_quantiles, baselines_of_months, count_violations,
-                                     fences_by_data_month)
+                                     fences_by_data_month, usable_baselines)
+from gridqc.operators.sizing import join_on_keys, small_side
+from gridqc.operators.stats import histogram, slice_moments
+from gridqc.plans.baselines import baseline_store, merge_month_baselines
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.session import data_tag, table_path
 from gridqc.sinks import VersionedTable, replace_in_scope
@@ -64,8 +68,8 @@ def violation_report_frame(grid: DataFrame, catalog: DataFrame, strata: DataFram
 
     Day-cadence models use the rows of the date's UTC day, month-cadence
     models the whole month; every period meets the months 13, 12 and 11
-    before it.  Limiting ``grid`` to the date's month at the scan (as the
-    jobs do) lets Parquet skip the other months.
+    before it.  Limiting ``grid`` to these rows at the scan, as
+    ``tables.checked_values`` does, lets Parquet skip the others.
     """
     d = as_date(date)
     m0 = first_of_month(d)
@@ -85,11 +89,6 @@ def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
     return _report(cells, baselines, m0, with_quantiles)
 
 
-def _month_grid(spark: SparkSession, data_dir: str, date) -> DataFrame:
-    m0 = first_of_month(as_date(date))
-    return tables.grid_values(spark, data_dir, m0, add_months(m0, 1))
-
-
 def _inputs(spark, data_dir):
     return (tables.model_catalog(spark, data_dir), tables.lat_strata(spark, data_dir),
             tables.baselines(spark, data_dir))
@@ -121,7 +120,7 @@ def violation_report(spark: SparkSession, data_dir: str, date="2024-02-15") -> D
     """
     d = as_date(date)
     catalog, strata, baselines = _inputs(spark, data_dir)
-    report = violation_report_frame(_month_grid(spark, data_dir, d), catalog, strata,
+    report = violation_report_frame(tables.checked_values(spark, data_dir, d), catalog, strata,
                                     baselines, d)
     return replace_in_scope(spark, report, report_path(spark, data_dir), REPORT_SCHEMA,
                             REPORT_PARTITIONS, report_scope(catalog, d, d))
@@ -141,17 +140,38 @@ def check_period(spark: SparkSession, data_dir: str, month="2024-03") -> DataFra
     """Build and store the reports of every period in a month; return them."""
     m0 = first_of_month(as_date(month))
     catalog, strata, baselines = _inputs(spark, data_dir)
-    report = check_period_frame(_month_grid(spark, data_dir, m0), catalog, strata, baselines, m0)
+    report = check_period_frame(tables.grid_values(spark, data_dir, m0, add_months(m0, 1)), catalog, strata,
+                                baselines, m0)
     last = add_months(m0, 1) - dt.timedelta(days=1)
     stored = replace_in_scope(spark, report, report_path(spark, data_dir, "check_period"), REPORT_SCHEMA,
                               REPORT_PARTITIONS, report_scope(catalog, m0, last))
     return stored.drop("quantile_values", "q_list")
 
 
-def report_of_date(spark: SparkSession, data_dir: str, date, with_quantiles=False) -> DataFrame:
-    catalog, strata, baselines = _inputs(spark, data_dir)
-    return violation_report_frame(_month_grid(spark, data_dir, date), catalog, strata,
-                                  baselines, date, with_quantiles=with_quantiles)
+def report_of_date(spark: SparkSession, data_dir: str, date, with_quantiles=False,
+                   baselines: DataFrame | None = None) -> DataFrame:
+    """The report of one date, not stored, against the stored baselines or those given."""
+    catalog, strata, stored = _inputs(spark, data_dir)
+    return violation_report_frame(tables.checked_values(spark, data_dir, date), catalog, strata,
+                                  stored if baselines is None else baselines, date,
+                                  with_quantiles=with_quantiles)
+
+
+def publish_and_check(spark: SparkSession, data_dir: str, model: str = "FCST9", month="2023-03",
+                      date="2024-02-15", store: str = "published") -> DataFrame:
+    """Merge a month's daily digests into the published baselines, then check a date against those.
+
+    ``baseline_weight`` is the number of values behind the baseline of each report row.
+    """
+    merge_month_baselines(spark, data_dir, model, month, store)
+    published = baseline_store(spark, data_dir, store).read()
+    report = report_of_date(spark, data_dir, date, baselines=published)
+    weights = usable_baselines(published).select(
+        "model", *KEY, F.make_date("year", "month", F.lit(1)).alias("reference_month"),
+        F.col("total_weight").alias("baseline_weight"))
+    return join_on_keys(report, small_side(weights), ["model", "reference_month"] + KEY, "left").select(
+        "model", "period", "reference_month", "id_string", *KEY, "baseline_weight", "n_finite",
+        "no_of_violations_left", "no_of_violations_right", "no_of_total_violations", "fence_low", "fence_high")
 
 
 # ---------------------------------------------------------------- summaries of a report
@@ -200,6 +220,35 @@ def top_violations_job(spark: SparkSession, data_dir: str, date="2024-02-15",
     return top_violations(report_of_date(spark, data_dir, date), k)
 
 
+def diagnose_worst_slices(spark: SparkSession, data_dir: str, date="2024-02-15", k: int = 10) -> DataFrame:
+    """Raw values behind the ``k`` worst rows of a date's report.
+
+    Moments of each row's values and a histogram of 100 bins, with the values outside the fences
+    counted in each bin.  The ``k`` rows are fetched first, so that the scan reads only their variables.
+    """
+    d = as_date(date)
+    report = report_of_date(spark, data_dir, d)
+    fields = ["model", "period", "reference_month", "id_string", *KEY, "fence_low", "fence_high"]
+    worst = report.orderBy(*rank_order()).limit(k).select(*fields)
+    ranked = [(i, *row) for i, row in enumerate(worst.collect(), 1)]
+    schema = T.StructType([T.StructField("rank", T.IntegerType()), *worst.schema.fields])
+    top = F.broadcast(spark.createDataFrame(ranked, schema))
+
+    variables = sorted({row[1 + fields.index("variable")] for row in ranked})
+    grid = tables.checked_values(spark, data_dir, d).where(
+        F.col("variable").isin(variables) if variables else F.lit(False))
+    cells = slice_cells(grid, tables.model_catalog(spark, data_dir), tables.lat_strata(spark, data_dir),
+                        row_filter=day_or_month_filter(d)).where(is_finite(F.col("value")))
+    values = join_on_keys(cells, top, ["model", "period"] + KEY).select("rank", "value", "fence_low", "fence_high")
+    outside = ((F.col("value") < F.col("fence_low")) & ~F.isnan("fence_low")) | (
+        (F.col("value") > F.col("fence_high")) & ~F.isnan("fence_high"))
+    bins = histogram(values, ["rank"], also={"n_outside": outside}).drop("n")
+    moments = slice_moments(values.withColumn("_finite", F.lit(True)), ["rank"])
+    return top.join(moments, "rank").join(bins, "rank").select(
+        "rank", "model", "period", "reference_month", "id_string", "n", "mean", "std", "vmin", "vmax",
+        "fence_low", "fence_high", "bin", "bin_lo", "bin_hi", "count", "n_outside")
+
+
 def violations_page_job(spark: SparkSession, data_dir: str, date="2024-02-15",
                         position: int = 3) -> DataFrame:
     """The report row at a given rank of a date's report."""

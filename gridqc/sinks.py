@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def log_rows(df: DataFrame) -> None:
+    """Log each row from the executors, so that a long list never passes through the driver."""
+
+    # A local function is shipped by value, so workers need no gridqc install.
+    def write(rows) -> None:
+        import logging as worker_logging
+        logger = worker_logging.getLogger("gridqc")
+        for row in rows:
+            logger.warning(" ".join(map(str, row)))
+
+    df.foreachPartition(write)
+
+
 def new_version() -> str:
     """Sortable unique version id: UTC time to the microsecond, then a random tag."""
     now = dt.datetime.now(dt.timezone.utc)
@@ -101,13 +114,20 @@ class VersionedTable:
         return (data.join(latest, self.partition_cols + ["version"], "left_semi")
                 .select(*self.schema.fieldNames()))
 
-    def publish(self, df: DataFrame, partitions: DataFrame | None = None) -> str:
+    def publish(self, df: DataFrame, partitions: DataFrame | Column | None = None) -> str:
         """Write ``df`` as a new version of every partition it touches.
 
         ``partitions`` lists those partitions when the caller knows them;
-        otherwise they are read back from the written files.
+        otherwise they are read back from the written files.  A condition on
+        the partition columns adds the stored partitions that meet it, so
+        those that ``df`` no longer fills become empty.
         """
         version = new_version()
+        stale = None
+        if isinstance(partitions, Column):
+            if self.exists():
+                stale = self.current_versions().where(partitions).select(*self.partition_cols)
+            partitions = None
         (df.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
          .write.mode("append").partitionBy(*self.partition_cols, "version")
          .parquet(self.data_path))
@@ -115,8 +135,11 @@ class VersionedTable:
             written = self.spark.createDataFrame([(version,)], self._manifest_schema())
         else:
             if partitions is None:
-                partitions = (self.spark.read.parquet(self.data_path)
-                              .where(F.col("version") == version))
+                with_version = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
+                partitions = (self.spark.read.schema(with_version).parquet(self.data_path)
+                              .where(F.col("version") == version).select(*self.partition_cols))
+            if stale is not None:
+                partitions = partitions.unionByName(stale)
             written = (partitions.select(*[F.col(c).cast(self.schema[c].dataType)
                                            for c in self.partition_cols])
                        .distinct().withColumn("version", F.lit(version)))
@@ -148,13 +171,17 @@ class VersionedTable:
 
 
 def replace_in_scope(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
-                     partition_cols: list[str], scope: DataFrame) -> DataFrame:
+                     partition_cols: list[str], scope: DataFrame | Column) -> DataFrame:
     """Publish ``df`` as the whole content of the partitions in ``scope``, and return them.
 
-    ``scope`` lists every partition that the run covered.  One without rows
-    becomes empty, so results that no longer hold do not outlive a rerun.
+    ``scope`` lists every partition that the run covered, or is a condition that
+    they meet.  One without rows becomes empty, so results that no longer hold do
+    not outlive a rerun.
     """
     store = VersionedTable(spark, path, schema, tuple(partition_cols))
+    if isinstance(scope, Column):
+        store.publish(df.hint("rebalance", *partition_cols), scope)
+        return store.read().where(scope)
     scope = scope.select(*partition_cols).distinct()
     store.publish(df.hint("rebalance", *partition_cols), scope)
     return store.read().join(small_side(scope), partition_cols, "left_semi")

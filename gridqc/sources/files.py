@@ -173,10 +173,38 @@ def check_latitude_axis(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         bad.alias("n_bad"))
 
 
+def usable_axis(axis: Column) -> Column:
+    """Whether an axis rises or falls strictly and has no missing element; never NULL."""
+    order, _ = axis_order(axis)
+    return F.coalesce((order != "invalid") & ~F.exists(axis, lambda x: x.isNull() | F.isnan(x)), F.lit(False))
+
+
+def build_readiness(spark: SparkSession, data_dir: str, month="2024-02") -> DataFrame:
+    """Days of a month for which a collection has no usable file, and its unusable files.
+
+    One row per model, collection and longitude tile.  A file is unusable if it is empty or its latitude axis
+    neither rises nor falls strictly.
+    """
+    m0 = first_of_month(as_date(month))
+    last = add_months(m0, 1) - dt.timedelta(days=1)
+    catalog, manifest = tables.model_catalog(spark, data_dir), tables.file_manifest(spark, data_dir)
+    days = F.sequence(F.lit(m0), F.lit(last))
+    claimed = claim_files(manifest.where(F.col("file_date").between(m0, last)), catalog,
+                          model_dirs(catalog, catalog.select("model", F.explode(days).alias("day"))))
+    sized, axis = F.coalesce(F.col("size_bytes") > 0, F.lit(False)), usable_axis(F.col("lat_axis"))
+    files = claimed.dropDuplicates(["model", "collection", "path"]).groupBy("model", "collection", "tile").agg(
+        F.count("*").alias("n_files"), F.count_if(~sized).alias("n_truncated"), F.count_if(~axis).alias("n_bad_axis"),
+        F.collect_set(F.when(sized & axis, F.col("file_date"))).alias("found"))
+    due = catalog_collections(catalog).join(manifest.select("model", "tile").distinct(), "model")
+    none = F.lit(0).cast("long")
+    return due.join(files, ["model", "collection", "tile"], "left").select(
+        "model", "collection", "tile", *[F.coalesce(c, none).alias(c) for c in ("n_files", "n_truncated", "n_bad_axis")],
+        F.array_except(days, F.coalesce("found", F.array().cast("array<date>"))).alias("missing_days"))
+
+
 def exclude_invalid_axis(grid: DataFrame, manifest: DataFrame) -> DataFrame:
     """Drop grid rows decoded from files whose latitude axis is invalid."""
-    order, _ = axis_order(F.col("lat_axis"))
-    bad = manifest.where(order == "invalid").select("path")
+    bad = manifest.where(~usable_axis(F.col("lat_axis"))).select("path")
     return grid.join(small_side(bad), "path", "left_anti")
 
 
@@ -186,7 +214,7 @@ GRID_CELL_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("variable", T.StringType()),
     T.StructField("time", T.TimestampType()), T.StructField("level", T.DoubleType()),
     T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("value", T.DoubleType()), T.StructField("scale_factor", T.DoubleType()),
 ])
 
 
@@ -207,7 +235,7 @@ def decode_npz(path: str, content: bytes, lat: str, time: str, lev: str | None)
     for var in sorted(f for f in z.files if f not in (lat, time, lev, lon) and ":" not in f):
         said = lambda name, default, of=var: z[f"{of}:{name}"].item() if f"{of}:{name}" in z.files else default
         stored = z[var]
-        data = stored * float(said("scale_factor", 1.0)) + float(said("add_offset", 0.0))
+        data = stored.astype(float) * float(said("scale_factor", 1.0)) + float(said("add_offset", 0.0))
         data = np.where(stored == said("_FillValue", np.nan), np.nan, data)
         levels = level if data.ndim == 4 else np.array([np.nan])
         grid = np.meshgrid(axes["time"], levels, axes["lat"], axes["lon"], indexing="ij")
@@ -215,6 +243,7 @@ def decode_npz(path: str, content: bytes, lat: str, time: str, lev: str | None)
             out[name].append(column.ravel())
         for name, value in (("path", path), ("variable", var)):
             out[name].append(np.full(data.size, value, dtype=object))
+        out["scale_factor"].append(np.full(data.size, float(said("scale_factor", 0.0))))
     return out
 
 
@@ -250,6 +279,7 @@ def scan_grid(files: DataFrame, manifest: DataFrame) -> DataFrame:
     ``manifest`` names each file's coordinates.  Files are decoded one at a time.
     Those without variables are no grid files and are passed over, and damaged ones
     are named in the log.  Level is NULL for 2-D variables and missing cells are NaN.
+    ``scale_factor`` is the step of packed values, 0 for others.
     """
     named = manifest.where("n_vars > 0").select("path", "lat_name", "time_name", "lev_name")
     return files.select("path", "content").join(named, "path").mapInArrow(_decode_batches, GRID_CELL_SCHEMA)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridqc.functions.time import utc_bounds
+from gridqc.functions.time import add_months, as_date, first_of_month, utc_bounds
 from gridqc.sinks import VersionedTable
 
 GRID_COLUMNS = ["path", "model", "collection", "variable", "units", "time", "level",
@@ -43,6 +43,23 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_catalog")
 
 
+def checked_values(spark: SparkSession, data_dir: str, date) -> DataFrame:
+    """Landed grid cells that a check of ``date`` reads.
+
+    Those of its UTC day, and for models that are not checked by the day those of its whole
+    month.  The catalog has one row per model; naming these models in the filter lets the Parquet
+    reader skip the other days.
+    """
+    d = as_date(date)
+    m0 = first_of_month(d)
+    monthly = [r.model for r in model_catalog(spark, data_dir)
+               .where("model IS NOT NULL AND NOT cadence <=> 'day'").select("model").distinct().collect()]
+    lo, hi = utc_bounds(d, d + dt.timedelta(days=1))
+    due = (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi))
+    return grid_values(spark, data_dir, m0, add_months(m0, 1)).where(
+        due | F.col("model").isin(monthly) if monthly else due)
+
+
 def lat_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lat_strata")
 

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridqc.functions.keys import KEY
-from gridqc.functions.time import utc_date, utc_month
-from gridqc.operators.checks import count_violations, fences_by_data_month
+from gridqc.functions.time import REFERENCE_OFFSETS, add_months, utc_date, utc_month
+from gridqc.operators.checks import baselines_of_months, count_violations, fences_by_data_month
 from gridqc.operators.sizing import small_side
-from gridqc.plans.baselines import (BASELINE_KEY, baseline_store, month_of_days, slice_digests,
-                                    to_baselines)
+from gridqc.plans.baselines import (BASELINE_KEY, DIGEST_PARTITIONS, baseline_store, month_of_days,
+                                    slice_digests, to_baselines)
 from gridqc.plans.prepare import slice_cells
 from gridqc.schemas import DIGEST_SCHEMA
 from gridqc.session import data_tag, table_path
-from gridqc.sinks import path_exists, read_partitioned, replace_partitions
+from gridqc.sinks import VersionedTable, replace_in_scope, replace_partitions
 from gridqc.sources import tables
 from pyspark.sql import types as T
 
@@ -58,10 +58,14 @@ def _state_root(spark: SparkSession, name: str, source: str) -> str:
 
 
 def land(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
-    """Land a micro-batch under (day, batch id); return the (model, day) pairs it touched."""
+    """Land a micro-batch under (day, batch id); return the (model, day) pairs it touched.
+
+    The pairs are read from what landed, so the batch itself is computed once.
+    """
     rows = batch.withColumn("day", utc_date(F.col("time"))).withColumn("batch", F.lit(batch_id))
     replace_partitions(rows, landing, ["day", "batch"], gather=False)
-    return rows.select("model", "day").distinct()
+    landed = batch.sparkSession.read.schema(rows.schema).parquet(landing)
+    return landed.where(F.col("batch") == batch_id).select("model", "day").distinct()
 
 
 def landed_rows(spark: SparkSession, landing: str, touched: DataFrame) -> DataFrame:
@@ -80,13 +84,23 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
+def streamed_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Daily digests that the stream with its state under ``root`` has stored."""
+    return VersionedTable(spark, f"{root}/digests", DIGEST_SCHEMA, tuple(DIGEST_PARTITIONS)).read()
+
+
+def streamed_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Daily violation counts that the stream with its state under ``root`` has stored."""
+    return VersionedTable(spark, f"{root}/violations", VIOLATION_DAY_SCHEMA, ("model", "day")).read()
+
+
 def stream_digests_to(spark: SparkSession, source: str, catalog: DataFrame, strata: DataFrame,
                       root: str, baselines: DataFrame | None = None, data_dir: str | None = None,
                       available_now: bool = True):
     """Run the digest stream from ``source`` with all state under ``root``.
 
-    Keeps ``root/digests`` (day-cadence models, partitioned by model and day)
-    and, when ``baselines`` seeds a store, republishes the months touched.
+    Keeps the table that :func:`streamed_digests` reads (day-cadence models, by model and day)
+    and, with a ``data_dir`` whose baselines seed a store, republishes the months touched.
     """
     landing, out = f"{root}/landing", f"{root}/digests"
 
@@ -94,10 +108,11 @@ def stream_digests_to(spark: SparkSession, source: str, catalog: DataFrame, stra
         touched = land(batch, batch_id, landing)
         rows = landed_rows(spark, landing, touched)
         digests = slice_digests(rows, catalog, strata, "day", cadence="day")
-        replace_partitions(digests, out, ["model", "period"])
+        replace_in_scope(spark, digests, out, DIGEST_SCHEMA, DIGEST_PARTITIONS,
+                         touched.withColumnRenamed("day", "period"))
         if data_dir is not None:
             months = touched.select("model", F.trunc("day", "month").alias("period")).distinct()
-            stored = read_partitioned(spark, out, DIGEST_SCHEMA)
+            stored = streamed_digests(spark, root)
             month_rows = stored.withColumn("_m", F.trunc("period", "month")).join(
                 small_side(months.withColumnRenamed("period", "_m")), ["model", "_m"], "left_semi")
             monthly = month_of_days(month_rows.drop("_m").withColumn("tile", F.lit(0).cast("long")))
@@ -112,10 +127,7 @@ def stream_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _state_root(spark, "digests", source)
     stream_digests_to(spark, source, tables.model_catalog(spark, data_dir),
                       tables.lat_strata(spark, data_dir), root, data_dir=data_dir)
-    out = f"{root}/digests"
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], DIGEST_SCHEMA)
-    return read_partitioned(spark, out, DIGEST_SCHEMA)
+    return streamed_digests(spark, root)
 
 
 def daily_violations(rows: DataFrame, catalog: DataFrame, strata: DataFrame,
@@ -138,8 +150,10 @@ def stream_violations_to(spark: SparkSession, source: str, catalog: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = land(batch, batch_id, landing)
         rows = landed_rows(spark, landing, touched)
-        replace_partitions(daily_violations(rows, catalog, strata, baselines), out,
-                           ["model", "day"])
+        months = [r.m for r in touched.select(F.trunc("day", "month").alias("m")).distinct().collect()]
+        history = baselines_of_months(baselines, {add_months(m, -k) for m in months if m for k in REFERENCE_OFFSETS})
+        replace_in_scope(spark, daily_violations(rows, catalog, strata, history), out, VIOLATION_DAY_SCHEMA,
+                         ["model", "day"], touched)
 
     return _run(grid_stream(spark, source), handle, f"{root}/checkpoint", available_now)
 
@@ -151,7 +165,4 @@ def stream_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_violations_to(spark, source, tables.model_catalog(spark, data_dir),
                          tables.lat_strata(spark, data_dir), tables.baselines(spark, data_dir),
                          root)
-    out = f"{root}/violations"
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], VIOLATION_DAY_SCHEMA)
-    return read_partitioned(spark, out, VIOLATION_DAY_SCHEMA)
+    return streamed_violations(spark, root)

@@ -12,7 +12,7 @@ from gridqc.functions.keys import KEY
 from gridqc.plans.baselines import slice_digests
 from gridqc.sources import tables
 from gridqc.sources.files import archived_cells, scan_grid
-from gridqc.streaming.incremental import stream_digests_to
+from gridqc.streaming.incremental import stream_digests_to, streamed_digests
 
 
 def test_scan_grid_applies_fill_and_scale(spark):
@@ -64,7 +64,7 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
     stream_digests_to(spark, src, catalog, strata, root)
     parts[2].coalesce(1).write.parquet(str(source / "part2"))
     stream_digests_to(spark, src, catalog, strata, root)
-    got = spark.read.parquet(f"{root}/digests")
+    got = streamed_digests(spark, root)
     want = slice_digests(grid, catalog, strata, "day", cadence="day")
     keys = ["model", "period"] + KEY
 
