@@ -33,8 +33,9 @@ from gridqc.functions.quantiles import QUANTILE_GRID
 from gridqc.operators.sizing import join_on_keys
 
 DEFAULT_COMPRESSION = 300
-# Centroids of a digest that is still to be merged; their errors stay far below the allowed one.
-PARTIAL_LIMIT = 2000
+# Centroids of a digest that is still to be merged.  At 2000, 3 of 24 months merged from days of
+# normal or log-normal values broke the allowed error at some probability; at 10000, none did.
+PARTIAL_LIMIT = 10_000
 CENTROID = T.StructType([T.StructField("mean", T.DoubleType()),
                          T.StructField("weight", T.DoubleType())])
 CENTROIDS = T.ArrayType(CENTROID)
@@ -176,11 +177,15 @@ def digest_values(df: DataFrame, keys: list[str], value_col: str = "value",
 
     Returns keys, compression, total_weight, vmin, vmax and centroids.
     Rows with non-positive weight are ignored.
+
+    Values of a key are brought together before they are compressed: scattered over
+    thousands of tasks, each would hold too few to make a digest smaller than its values.
+    Adaptive execution splits large keys, whose parts then meet as a few hundred centroids each.
     """
     value = F.col(value_col).cast("double")
     weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    points = (df.select(*keys, value.alias("mean"), weight.alias("weight"), value.alias("cmin"),
-                        value.alias("cmax")).where("weight > 0"))
+    together = df.select(*keys, value.alias("mean"), weight.alias("weight")).where("weight > 0").hint("rebalance", *keys)
+    points = together.select("*", F.col("mean").alias("cmin"), F.col("mean").alias("cmax"))
     partial = points.mapInArrow(_compress_stream(keys, PARTIAL_LIMIT, lists=False), points.schema)
     return _merged(partial, keys, compression).select(
         *keys, F.lit(compression).cast("int").alias("compression"), "total_weight", "vmin", "vmax",
