@@ -1,9 +1,11 @@
 """Passages that repeat across documents, by a sparse suffix array.
 
-Only suffixes that start at a minimiser are kept: the word group with the smallest
-hash of its surroundings.  Equal passages have equal minimisers, so a long repeated
-passage always keeps a suffix in each of its places.  Kept suffixes are sorted, each one
-is compared with its neighbours, and the match is extended to the left and right.
+Only suffixes that start at a minimiser are looked up at first: the word group with the
+smallest hash of its surroundings.  Equal passages have equal minimisers, so a repeated
+passage always keeps a suffix in each of its places.  Where another document shares such a
+suffix, it is extended to the left by every number of words that a passage may
+have before its minimiser.  The extended suffixes are sorted, so that equal
+passages become neighbours, however many documents share only a part of them.
 """
 
 from __future__ import annotations
@@ -23,18 +25,17 @@ GROUP_WORDS = 4
 WINDOW_GROUPS = 24
 # A repeated passage has a minimiser among its first WINDOW_GROUPS words, and so many words from there.
 HEAD_WORDS = LEAST_WORDS - WINDOW_GROUPS + 1
-# Words around the head that tell whether a match is long enough: before it, and after it.
-BEFORE = WINDOW_GROUPS - 1
-AFTER = LEAST_WORDS - HEAD_WORDS
+# Suffixes are ordered by the hashes of their first and second half of LEAST_WORDS words.
+HALF_WORDS = LEAST_WORDS // 2
 
 
 def minimisers(words: np.ndarray) -> np.ndarray:
-    """Positions of the kept suffixes that are long enough to belong to a repeated passage."""
+    """Position of the minimiser of each run of ``LEAST_WORDS`` words."""
     if len(words) < LEAST_WORDS:
         return np.zeros(0, np.int64)
     groups = np.lib.stride_tricks.sliding_window_view(shingles(words, GROUP_WORDS), WINDOW_GROUPS)
-    places = np.unique(groups.argmin(axis=1) + np.arange(len(groups)))
-    return places[places + HEAD_WORDS <= len(words)]
+    runs = len(words) - LEAST_WORDS + 1
+    return groups[:runs].argmin(axis=1) + np.arange(runs)
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +43,7 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         rows, places, heads = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for row, words, _, _ in words_by_row(batch.column(1)):
-            kept = minimisers(words)
+            kept = np.unique(minimisers(words))
             if len(kept):
                 rows.append(np.full(len(kept), ids[row], np.int64))
                 places.append(kept)
@@ -53,68 +54,44 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["head", "doc_id", "place"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each kept suffix: its head, the words after the head, and those before it, nearest first."""
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of ``LEAST_WORDS`` words whose minimiser is among the wanted places."""
     for batch in batches:
         ids, wanted = batch.column(0), batch.column(2)
         for row, words, _, _ in words_by_row(batch.column(1)):
-            kept = np.sort(np.asarray(wanted[row].as_py(), np.int64))
-            codes = (words >> np.uint64(32)).astype(">u4")
-            # Nothing matches beyond the ends of a document, not even another end.
-            ends = np.random.default_rng(ids[row].as_py() % 2**63).integers(0, 2**32, BEFORE + AFTER)
-            padded = np.concatenate([ends[:BEFORE].astype(">u4"), codes, ends[BEFORE:].astype(">u4")])
-            at = kept[:, None] + BEFORE
-            after = padded[at + HEAD_WORDS + np.arange(AFTER)]
-            before = padded[at - 1 - np.arange(BEFORE)]
-            around = np.ascontiguousarray(np.concatenate([after, before], axis=1))
-            yield pa.record_batch(
-                [pa.array(shingles(words, HEAD_WORDS)[kept].view(np.int64)),
-                 pa.array([r.tobytes() for r in around], pa.binary()),
-                 pa.array(np.full(len(kept), ids[row].as_py(), np.int64)),
-                 pa.array(kept.astype(np.int32))], names=["head", "around", "doc_id", "place"])
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of equal words at the start of each pair of rows."""
-    differs = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
-    return differs.argmax(axis=1)
+            start = np.flatnonzero(np.isin(minimisers(words), wanted[row].values.to_numpy()))
+            if len(start):
+                halves = shingles(words, HALF_WORDS).view(np.int64)
+                yield pa.record_batch(
+                    [pa.array(halves[start]), pa.array(halves[start + HALF_WORDS]),
+                     pa.array(np.full(len(start), ids[row].as_py(), np.int64)),
+                     pa.array(start.astype(np.int32))], names=["first_half", "second_half", "doc_id", "start_word"])
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of each suffix with the nearest one of another document on either side.
+    """Sorted runs of words that occur in more than one document.
 
-    A suffix at the edge of the partition lacks one of them; it is also
-    returned with its words, for a comparison across partitions.
+    Equal runs at either end of the partition may go on in the next one.  Those
+    without another document so far, and the outermost ones of the others, are also
+    returned with their hashes, for a comparison across partitions.
     """
-    rest = None
-    for batch in [*batches]:
-        rest = batch if rest is None else pa.concat_batches([rest, batch])
-    if rest is None or not rest.num_rows:
+    parts = [*batches]
+    if not sum(part.num_rows for part in parts):
         return
-    n = rest.num_rows
-    head, docs, place = (rest.column(i).to_numpy() for i in (0, 2, 3))
-    around = np.frombuffer(b"".join(rest.column(1).to_pylist()), ">u4").reshape(n, AFTER + BEFORE)
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-    run = np.searchsorted(first, np.arange(n), "right") - 1
-    start, end = np.full(n, -1, np.int64), np.full(n, -1, np.int64)
-    bounds = np.append(first, n)
-    for other in (bounds[run] - 1, bounds[run + 1]):
-        i = np.flatnonzero((other >= 0) & (other < n))
-        i = i[head[i] == head[other[i]]]
-        right = HEAD_WORDS + _common(around[i, :AFTER], around[other[i], :AFTER])
-        left = _common(around[i, AFTER:], around[other[i], AFTER:])
-        long = left + right >= LEAST_WORDS
-        i, left, right = i[long], left[long], right[long]
-        new = end[i] < 0
-        start[i] = np.where(new, place[i] - left, np.minimum(start[i], place[i] - left))
-        end[i] = np.maximum(end[i], place[i] + right)
-    edge = (run == 0) | (run == run[-1])
-    keep = np.flatnonzero(edge | (end >= 0))
-    words = [w if e else None for w, e in zip(rest.column(1).take(pa.array(keep)).to_pylist(), edge[keep])]
-    yield pa.record_batch([pa.array(head[keep]), pa.array(words, pa.binary()), pa.array(docs[keep]),
-                           pa.array(place[keep]), pa.array(start[keep].astype(np.int32)),
-                           pa.array(end[keep].astype(np.int32))],
-                          names=["head", "around", "doc_id", "place", "start_word", "end_word"])
+    first_half, second_half, docs, start = (
+        np.concatenate([part.column(i).to_numpy() for part in parts]) for i in range(4))
+    new = (first_half[1:] != first_half[:-1]) | (second_half[1:] != second_half[:-1])
+    first = np.flatnonzero(np.concatenate([[True], new]))
+    last = np.append(first[1:], len(docs)) - 1
+    group = np.repeat(np.arange(len(first)), last - first + 1)
+    repeats = (docs[first] != docs[last])[group]
+    outermost = np.zeros(len(docs), bool)
+    outermost[first] = outermost[last] = True
+    edge = ((group == 0) | (group == group[-1])) & (outermost | ~repeats)
+    keep = np.flatnonzero(repeats | edge)
+    yield pa.record_batch([pa.array(first_half[keep], mask=~edge[keep]), pa.array(second_half[keep], mask=~edge[keep]),
+                           pa.array(docs[keep]), pa.array(start[keep]), pa.array(repeats[keep])],
+                          names=["first_half", "second_half", "doc_id", "start_word", "repeats"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -126,7 +103,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document, so a passage found in nothing but them does not repeat.
 
     Suffixes that nothing shares are dropped first, by the hash of their first 27 words.
-    The sort splits by whole suffix and document, so a passage of very many
+    The sort splits by passage and document, so a passage of very many
     documents is spread over as many tasks as it needs.
 
     Returns ``doc_id``, ``start_word`` and ``end_word`` (exclusive) of each part,
@@ -142,23 +119,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                          .agg(F.collect_set("place").alias("places")), "places")
     tables.drop("heads", "shared")
 
-    suffixes = (texts.dropDuplicates(["doc_id"]).join(places, "doc_id")
-                .mapInArrow(_surroundings, "head long, around binary, doc_id long, place int"))
-    order = ["head", "around", "doc_id", "place"]
-    found = "head long, around binary, doc_id long, place int, start_word int, end_word int"
+    suffixes = tables.keep(
+        texts.dropDuplicates(["doc_id"]).join(places, "doc_id")
+        .mapInArrow(_extended, "first_half long, second_half long, doc_id long, start_word int"), "suffixes")
+    order = ["first_half", "second_half", "doc_id", "start_word"]
+    found = "first_half long, second_half long, doc_id long, start_word int, repeats boolean"
     compared = tables.keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                            .mapInArrow(_compare_neighbours, found), "compared")
+    tables.drop("places", "suffixes")
     # A few rows from the edges of each partition.
-    edges = compared.where("around IS NOT NULL").select(*order).coalesce(1).sortWithinPartitions(*order)
-    spans = (compared.unionByName(edges.mapInArrow(_compare_neighbours, found)).where("end_word >= 0")
-             .select("doc_id", "start_word", "end_word").distinct())
-
-    earlier = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    return (spans.withColumn("new", (F.col("start_word") > F.coalesce(F.max("end_word").over(before),
-                                                                      F.lit(-1))).cast("int"))
+    edges = compared.where("first_half IS NOT NULL").select(*order).coalesce(1).sortWithinPartitions(*order)
+    starts = (compared.unionByName(edges.mapInArrow(_compare_neighbours, found)).where("repeats")
+              .select("doc_id", "start_word"))
+
+    earlier = Window.partitionBy("doc_id").orderBy("start_word")
+    apart = F.col("start_word") - F.lag("start_word").over(earlier) > LEAST_WORDS
+    return (starts.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
             .withColumn("part", F.sum("new").over(earlier)).groupBy("doc_id", "part")
-            .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+            .agg(F.min("start_word").alias("start_word"),
+                 (F.max("start_word") + LEAST_WORDS).alias("end_word"))
             .select("doc_id", "start_word", "end_word",
                     (F.col("end_word") - F.col("start_word")).alias("n_words")))
 

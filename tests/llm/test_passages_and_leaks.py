@@ -67,5 +67,14 @@ def test_passages_equal_looking_up_every_window(spark):
     assert got == want
 
 
+def test_passages_that_end_in_a_common_notice(spark):
+    """Made-up documents share a 44-word notice, and every three of them also the 8 words before it."""
+    notice = prose(5, 44)
+    rows = [(i, f"{prose(1000 + i, 30)} {prose(5000 + i // 3, 8)} {notice} {prose(9000 + i, 30)}") for i in range(150)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == [*range(150)]
+    assert all(r.start_word <= 30 and r.end_word >= 82 for r in got)
+
+
 def test_no_passages_without_documents(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
