@@ -42,7 +42,7 @@ def notice_matches(files: DataFrame, notices: DataFrame, likeness: float = LIKEN
     """Best notice of each file (``path``, ``text``) by the cosine of TF-IDF vectors.
 
     Every line is compared, and of licence files also the whole text.  Document
-    frequencies are counted over all lines; words that no notice has count as rare.
+    frequencies of all words are counted over all lines.
 
     Returns ``path``, ``license`` and ``likeness``; files below ``likeness`` are absent.
     """
@@ -52,16 +52,16 @@ def notice_matches(files: DataFrame, notices: DataFrame, likeness: float = LIKEN
                   F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))))
               .select("path", F.col("pos").alias("piece"), _terms(F.col("col")).alias("terms")))
     terms = notices.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
-    vocabulary = F.array(*[F.lit(r["term"]) for r in terms.select("term").distinct().collect()])
 
-    counted = pieces.select(F.explode(F.concat(
-        F.array_intersect("terms", vocabulary), F.array(F.lit("")))).alias("term"))
-    seen = {r["term"]: r["count"] for r in counted.groupBy("term").count().collect()}
-    n = seen.pop("", 0)
+    # The empty term stands for the pieces themselves.
+    counted = pieces.select(F.explode(F.concat(F.array_distinct("terms"), F.array(F.lit("")))).alias("term"))
+    frequency = RunTables(files.sparkSession, "line_terms").keep(
+        counted.groupBy("term").agg(F.count("*").alias("n")), "frequency")
+    n = frequency.where("term = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     rarity = F.log((1.0 + n) / (1 + F.coalesce("n", F.lit(0)))) + 1
-    frequency = F.broadcast(files.sparkSession.createDataFrame([*seen.items()], "term string, n long"))
+    of_notices = F.broadcast(frequency.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi"))
     weights = (terms.groupBy("license", "notice", "term").agg(F.count("*").alias("tf"))
-               .join(frequency, "term", "left").withColumn("weight", F.col("tf") * rarity))
+               .join(of_notices, "term", "left").withColumn("weight", F.col("tf") * rarity))
 
     # A piece with only a notice's most common terms, of a joint length below the limit, cannot reach it.
     upward = Window.partitionBy("notice").orderBy("weight", "term")

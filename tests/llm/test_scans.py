@@ -21,6 +21,13 @@ def test_own_notice_then_nearest_folder(spark):
                    5: (None, None), 6: (None, None), 7: cc, 8: (None, None)}
 
 
+def test_common_words_beside_a_notice_weigh_little(spark):
+    header, lines = "Released under the MIT License, see below.", "\n".join(["see under the line below"] * 1000)
+    rows = [(f"h{i}", header) for i in range(200)] + [(f"t{i}", lines) for i in range(20)]
+    got = scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("license = 'MIT'")
+    assert sorted(r.path for r in got.collect()) == sorted(f"h{i}" for i in range(200))
+
+
 def made_up(i: int) -> str:
     return hashlib.sha1(str(i).encode()).hexdigest()
 
