@@ -172,5 +172,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language cannot be told, learnt from their own ``lang`` labels."""
-    return identify(docs, docs).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """``docs`` without the rows whose language cannot be told: texts that are NULL or have no letter.
+
+    The score of a guess rejects nothing, as clean texts between related languages have low ones too.
+    """
+    return docs.where(has_letters("text"))

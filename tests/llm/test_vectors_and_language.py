@@ -59,3 +59,9 @@ def test_texts_without_letters_have_no_language(spark):
     assert kept.columns == docs.columns and kept.count() == sum(r.lang_pred != "und" for r in got)
     assert {r.lang_pred for r in identify(docs, docs.where("lang IS NULL")).collect()} == {"und"}
     assert identify(docs.limit(0), docs).count() == 0
+
+
+def test_texts_with_letters_stay_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "a river", None), (2, None, None), (3, "12 !", None), (4, "да", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in with_known_language(docs).collect()) == [1, 4]
