@@ -61,7 +61,8 @@ def mix_sources(docs: DataFrame, budget: int | None = None, entropy: float = ENT
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  ``budget`` is a number
     of words; by default all words of ``docs``.  A source whose share exceeds its size is
     passed over several times.  Each pass shuffles its documents in blocks anew, and
-    the last pass ends where the next document would exceed the share.
+    the last pass ends where the next document would exceed the share.  Documents longer than
+    all that the last pass may take are passed over in it, and the others fill it.
 
     NULL is a source like any other.  A text without words, or NULL, has 0
     tokens and comes up once; a source with nothing else is left out, as it can
@@ -87,10 +88,11 @@ def mix_sources(docs: DataFrame, budget: int | None = None, entropy: float = ENT
     passes = (rows.join(shares, rows["source"].eqNullSafe(shares["_source"])).drop("_source")
               .withColumn("pass", F.explode(F.expr("sequence(0, int(share DIV tokens))"))))
     whole = F.expr("pass < share DIV tokens")
+    counted = F.when(whole | F.expr("n_tokens <= share % tokens"), F.col("n_tokens")).otherwise(0)
     order = F.xxhash64(*ROW_KEY, "pass")
     blocked = passes.withColumn("block", F.pmod(order, F.lit(block_count(n_rows))))
     placed = with_total_before(blocked.withColumn("order", order), ["source", "pass"], "block",
-                               ["order", *ROW_KEY], F.col("n_tokens"), "tokens_before")
+                               ["order", *ROW_KEY], counted, "tokens_before")
     fits = F.expr("n_tokens > 0 AND tokens_before + n_tokens <= share % tokens")
     return (placed.where(whole | fits | F.expr("n_tokens = 0 AND pass = 0"))
             .select("doc_id", "source", "n_tokens", "weight", "pass", "tokens_before",

@@ -77,3 +77,11 @@ def test_mix_fills_each_share(spark):
     assert mixing.apply_mix(docs).columns == docs.columns
     assert mixing.apply_mix(docs).count() == len(got)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_document_too_long_for_its_share_shuts_out_no_other(spark):
+    rows = [(100 * s + i, prose(100 * s + i, 50), f"s{s}") for s in range(8) for i in range(30)]
+    rows += [(5000 + s, prose(5000 + s, 30_000), f"s{s}") for s in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id for r in mixing.mix_sources(docs, budget=60_000).collect()}
+    assert {r[0] for r in rows if r[0] < 400} <= got and not got & {5000, 5001, 5002, 5003}
