@@ -10,22 +10,28 @@ from pyspark.sql import functions as F
 
 from gridqc.llm.store import RunTables
 
-_CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+# An equals sign belongs to a string only as padding at its end; elsewhere it parts a name from its value.
+_CANDIDATE = r"""[A-Za-z0-9+/_-]{16,}(?:={1,2}(?!["']?[A-Za-z0-9+/_=-]))?"""
 # Files that a word occurs in before it counts as part of the dictionary.
 DICTIONARY_FILES = 10
 # Labelled findings that the forest is fitted on, at most about so many of them.
 SAMPLE_FINDINGS = 20_000
 CONTEXT_FEATURES = 128
-_PLACE = ["doc_id", "path", "line", "word"]
+_PLACE = ["doc_id", "path", "line", "word", "part"]
 
 
 def candidates(files: DataFrame) -> DataFrame:
-    """Strings of 16 characters or more with a digit, with the two words before and the one after."""
+    """Strings of 16 characters or more with a digit, with the two words before and the one after.
+
+    A word without white space can hold several of them, such as a line of minified JSON.
+    """
     lines = (files.select("doc_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
              .where(F.col("content").rlike(_CANDIDATE)))
     words = lines.withColumn("words", F.split("content", r"\s+"))
     at = words.select("doc_id", "path", "line", "words", F.posexplode("words").alias("word", "one"))
-    return (at.withColumn("value", F.regexp_extract("one", _CANDIDATE, 0)).where(F.col("value").rlike("[0-9]"))
+    found = at.select("*", F.posexplode(F.regexp_extract_all("one", F.lit(_CANDIDATE), F.lit(0)))
+                      .alias("part", "value"))
+    return (found.where(F.col("value").rlike("[0-9]"))
             .select(*_PLACE, "value",
                     F.expr("slice(words, greatest(word - 1, 1), least(word, 2))").alias("before"),
                     F.expr("slice(words, word + 2, 1)").alias("after")))
@@ -48,8 +54,8 @@ def dictionary(files: DataFrame, least_files: int = DICTIONARY_FILES) -> DataFra
 def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
     """``found`` with ``features``: length, transitions, variety, dictionary coverage and context."""
     parts = found.select(*_PLACE, F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0)))
-                         .alias("part"))
-    covered = (parts.join(known_words, "part").groupBy(*_PLACE).agg(F.sum(F.length("part")).alias("covered"))
+                         .alias("known"))
+    covered = (parts.join(known_words.withColumnRenamed("part", "known"), "known").groupBy(*_PLACE).agg(F.sum(F.length("known")).alias("covered"))
                .select(*[F.col(c).alias(f"_{c}") for c in _PLACE], "covered"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _PLACE]
     marked = lambda column, mark: F.transform(column, lambda w: F.concat(
@@ -76,8 +82,8 @@ def scan_secrets(files: DataFrame, labelled: DataFrame, least_files: int = DICTI
     every candidate has that kind's chance, or 1.  Texts that are NULL have no candidate; a
     repeated row repeats its candidates.
 
-    Returns ``doc_id``, ``path``, ``line`` and ``word`` (from 0), ``value``, ``chance`` and
-    ``secret`` (whether the chance is at least one half).
+    Returns ``doc_id``, ``path``, ``line``, ``word`` and ``part`` of the word (from 0), ``value``,
+    ``chance`` and ``secret`` (whether the chance is at least one half).
     """
     tables = RunTables(files.sparkSession, "secrets")
     found = tables.keep(candidates(files), "candidates")

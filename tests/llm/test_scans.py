@@ -5,7 +5,7 @@ import hashlib
 from texts import prose
 
 from gridqc.llm.licenses import scan_licenses
-from gridqc.llm.secret_scan import scan_secrets
+from gridqc.llm.secret_scan import candidates, scan_secrets
 
 
 def test_own_notice_then_nearest_folder(spark):
@@ -46,3 +46,13 @@ def test_forest_tells_credentials_from_lookalikes(spark):
     assert all(r.secret for r in scan_secrets(files, labels.limit(0)).collect())
     assert not any(r.secret for r in scan_secrets(files, labels.where("secret = 0")).collect())
     assert scan_secrets(files.limit(0), labels).count() == 0
+
+
+def test_every_credential_of_a_word_is_a_candidate(spark):
+    """All credentials here are made up."""
+    a, b, padded = made_up(1), made_up(2), "QUJDREVGR0hJSktMTU5PUDEyMw=="
+    text = "\n".join([f'{{"aws_secret_access_key":"{a}","other_access_token":"{b}"}}', f"secret_access_key={a} # live",
+                      f'aws_secret_access_key="{padded}"', f"secret_access_key={padded}"])
+    files = spark.createDataFrame([(1, "x", text)], "doc_id long, path string, text string")
+    got = sorted((r.line, r.part, r.value) for r in candidates(files).collect())
+    assert [(line, value) for line, _, value in got] == [(0, a), (0, b), (1, a), (2, padded), (3, padded)]
