@@ -1,9 +1,10 @@
 """WARC archives: writing pages as records, and a reader that goes on after damage.
 
 An archive is a row of gzip members with one record each; the reader also takes
-records that are not compressed.  When a member or record fails its checks, the
-reader looks for the next member or version line that holds a whole record,
-goes on from there, and reports the bytes in between as a gap.
+records that are not compressed, and members with several.  When a member or record fails
+its checks, the reader looks for the next member or version line that holds a whole
+record, also among the unpacked bytes of a damaged member, goes on from there, and
+reports the bytes in between as a gap.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pandas as pd
@@ -97,27 +99,55 @@ class _Window:
         self.data, self.start = self.data[position - self.start:], position
 
 
-def _member(window: _Window) -> tuple[list[Record], int]:
-    """Records of the gzip member that the window starts with, and its length."""
+def _unpack(window: _Window) -> tuple[bytes, int, str]:
+    """What can be unpacked of the gzip member that the window starts with, its length, and any damage."""
     unpacker, parts, fed = zlib.decompressobj(31), [], 0
     while not unpacker.eof:
         if fed == len(window.data) and not window.more():
-            raise Damaged("the member is cut short")
-        piece = window.data[fed:fed + _READ]
+            return b"".join(parts), fed, "the member is cut short"
+        piece, before = window.data[fed:fed + _READ], unpacker.copy()
         try:
             parts.append(unpacker.decompress(piece))
-        except zlib.error as error:
-            raise Damaged("the member cannot be unpacked") from error
+        except zlib.error:
+            # Byte by byte, everything in front of the fault comes out.
+            with suppress(zlib.error):
+                for i in range(len(piece)):
+                    parts.append(before.decompress(piece[i:i + 1]))
+            return b"".join(parts), fed, "the member cannot be unpacked"
         fed += len(piece)
-        if len(parts) == 1 and not _VERSION.match(parts[0][:16]) and len(parts[0]) > 16:
-            raise Damaged("the member holds no record")
-    data, records, at = b"".join(parts), [], 0
+    return b"".join(parts), fed - len(unpacker.unused_data), ""
+
+
+def _member(window: _Window) -> tuple[list[Record | str], int, str]:
+    """Records of the gzip member that the window starts with, reasons of gaps between them, its length, and damage.
+
+    The length of a damaged member reaches to its last whole record.  If it cannot be
+    unpacked, wrong bytes may stand anywhere in it, so only records with a digest count as whole.
+    """
+    data, length, damage = _unpack(window)
+    found, at, whole_to = [], 0, 0
     while at < len(data):
-        record, at = parse_record(data, at)
-        records.append(record)
-    if not records:
-        raise Damaged("the member is empty")
-    return records, fed - len(unpacker.unused_data)
+        try:
+            record, end = parse_record(data, at)
+            if damage == "the member cannot be unpacked" and "warc-block-digest" not in record.headers:
+                raise Damaged("nothing shows that the record is whole")
+            found.append(record)
+            at = whole_to = end
+        except Damaged as fault:
+            if not found or isinstance(found[-1], Record):
+                found.append(str(fault))
+            following = _VERSION.search(data, at + 1)
+            at = following.start() if following else len(data)
+    if not whole_to:
+        raise Damaged(damage or (found[0] if found else "the member is empty"))
+    if damage:
+        if isinstance(found[-1], str):
+            found.pop()
+        again = zlib.decompressobj(31)
+        again.decompress(window.data, whole_to - 1)
+        # The unpacker may have read a few bytes ahead, where the next member can start.
+        length = max(1, len(window.data) - len(again.unconsumed_tail) - 8)
+    return found, length, damage
 
 
 def _plain(window: _Window) -> tuple[list[Record], int]:
@@ -137,16 +167,16 @@ def read_records(file) -> Iterator[tuple[int, int, Record | str]]:
     while window.data or window.more():
         while len(window.data) < 16 and window.more():
             pass
-        position = window.start
+        position, damage = window.start, ""
         try:
             if window.data.startswith(_MEMBER):
-                records, length = _member(window)
+                records, length, damage = _member(window)
             elif _VERSION.match(window.data):
                 records, length = _plain(window)
             else:
                 raise Damaged("neither a member nor a version line")
-        except Damaged as damage:
-            gap, reason = (position, str(damage)) if gap is None else (gap, reason)
+        except Damaged as fault:
+            gap, reason = (position, str(fault)) if gap is None else (gap, reason)
             found = _START.search(window.data, 1)
             while not found:
                 window.move_to(max(window.start, window.start + len(window.data) - 16))
@@ -163,6 +193,8 @@ def read_records(file) -> Iterator[tuple[int, int, Record | str]]:
         for record in records:
             yield position, position + length, record
         window.move_to(position + length)
+        if damage:
+            gap, reason = window.start, damage
     if gap is not None:
         yield gap, window.start, reason
 

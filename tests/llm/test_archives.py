@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import random
 
 from gridqc.llm import warc
 from gridqc.llm.store import RunTables
@@ -44,6 +45,20 @@ def test_plain_records_after_a_cut_one():
     assert read(data) == [0, cut, 2, (cut[1] + len(plain[2]), cut[1] + len(plain[2]) + 3), 3]
 
 
+def test_whole_records_of_a_damaged_member():
+    """Six records in one member, deliberately corrupted: a flipped byte, and a cut end with another member behind."""
+    pick = random.Random(3)
+    packed = gzip.compress(b"".join(gzip.decompress(record(i, pick.randbytes(40_000))) for i in range(6)))
+    assert read(packed) == [0, 1, 2, 3, 4, 5]
+    flipped = bytearray(packed)
+    flipped[100_000] ^= 0xFF
+    got = read(bytes(flipped))
+    assert [i for i in got if isinstance(i, int)] == [0, 1, 3, 4, 5] and isinstance(got[2], tuple)
+    for tail in (b"", RECORDS[5]):
+        got = read(packed[:100_000] + tail)
+        assert got[:2] == [0, 1] and got[2][1] == 100_000 and got[3:] == ([5] if tail else [])
+
+
 def test_pages_round_trip(spark):
     html = ["<p>a</p>", "<p>a</p>", None, "", "é\r\n\r\nWARC/1.1\r\n", "x" * 3_000_000, "<p>a</p>"]
     rows = [(i, None if i == 2 else f"http://example.com/{i} ?\n", h, "extra") for i, h in enumerate(html)]
