@@ -62,7 +62,7 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
 def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
     """The record that starts at ``at``, checked, and where it ends."""
     version = _VERSION.match(data, at)
-    head_end = re.compile(rb"\r?\n\r?\n").search(data, at, at + _HEADER_LIMIT)
+    head_end = re.compile(rb"\r?\n\r?\n").search(data, at)
     if not version or not head_end:
         raise Damaged("no record header")
     headers = {}

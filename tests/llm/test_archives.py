@@ -59,6 +59,11 @@ def test_whole_records_of_a_damaged_member():
         assert got[:2] == [0, 1] and got[2][1] == 100_000 and got[3:] == ([5] if tail else [])
 
 
+def test_headers_of_any_length():
+    long = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:page:9>", "WARC-Target-URI": "data:," + "x" * 100_000}
+    assert read(RECORDS[0] + warc.write_record(long, b"a") + RECORDS[1]) == [0, 9, 1]
+
+
 def test_pages_round_trip(spark):
     html = ["<p>a</p>", "<p>a</p>", None, "", "é\r\n\r\nWARC/1.1\r\n", "x" * 3_000_000, "<p>a</p>"]
     rows = [(i, None if i == 2 else f"http://example.com/{i} ?\n", h, "extra") for i, h in enumerate(html)]
