@@ -18,7 +18,7 @@ from gridqc.llm.store import read_table
 
 # One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 20
-# Shorter items turn up by chance; they name no passage.
+# Shorter items must occur as they are, between word borders.
 LEAST_CHARS = 30
 # Characters of items that one pass over the documents looks for.
 PASS_CHARS = 8_000_000
@@ -60,6 +60,10 @@ def char_masks(pattern: str) -> dict[str, int]:
     return masks
 
 
+def allowed_edits(item: str, chars_per_edit: int) -> int:
+    return len(item) // chars_per_edit if len(item) >= LEAST_CHARS else 0
+
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """(offset, text) of ``edits`` + 1 pieces of about equal length."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -70,7 +74,7 @@ def _search(items: list[tuple[int, str]], chars_per_edit: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder, masks = ahocorasick.Automaton(), [char_masks(text) for _, text in items]
         for i, (_, text) in enumerate(items):
-            for offset, piece in pieces(text, len(text) // chars_per_edit):
+            for offset, piece in pieces(text, allowed_edits(text, chars_per_edit)):
                 finder.add_word(piece, (*finder.get(piece, ()), (i, offset + len(piece))))
         finder.make_automaton()
         for batch in batches:
@@ -81,16 +85,18 @@ def _search(items: list[tuple[int, str]], chars_per_edit: int):
                 for at, hits in finder.iter(text):
                     for i, reach in hits:
                         size = len(items[i][1])
-                        edits = size // chars_per_edit
+                        edits = allowed_edits(items[i][1], chars_per_edit)
                         start = at + 1 - reach  # where the item starts if nothing was inserted
                         if found.get(i, (1,))[0] == 0 or (i, start) in looked:
                             continue
                         looked.add((i, start))
+                        if size < LEAST_CHARS and f" {text} "[start:start + size + 2:size + 1] != "  ":
+                            continue
                         first = max(0, start - edits)
                         distance, end = closest(masks[i], size, text[first:start + size + edits])
                         if distance <= min(edits, found.get(i, (edits,))[0]):
                             found[i] = (distance, first + end)
-                rows += [(doc_id, items[i][0], distance, len(items[i][1]) // chars_per_edit, end)
+                rows += [(doc_id, items[i][0], distance, allowed_edits(items[i][1], chars_per_edit), end)
                          for i, (distance, end) in found.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "allowed", "ends_at"])
     return run
@@ -102,8 +108,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  Both texts are compared as ``plain_text``.  Items that have fewer than
-    30 characters then, or a NULL text, match nothing.  Repeated rows give
-    repeated results.
+    30 characters then are found only as they are, as whole words; those without letters or digits, or with a
+    NULL text, match nothing.  Repeated rows give repeated results.
 
     The items go to all tasks, at most 8 million characters of them at a time;
     a larger benchmark takes several passes over the documents.
@@ -112,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     and ``ends_at``, the character of the document's plain text where the best match ends.
     """
     items = (benchmark.select("item_id", plain_text(F.col("text")).alias("plain"))
-             .where(F.length("plain") >= LEAST_CHARS).distinct())
+             .where("plain <> ''").distinct())
     chars = items.agg(F.coalesce(F.sum(F.length("plain")), F.lit(0))).first()[0]
     texts = docs.select("doc_id", plain_text(F.col("text")).alias("plain")).where("plain <> ''")
     parts = max(1, -(-2 * chars // PASS_CHARS) if chars > PASS_CHARS else 1)
@@ -132,6 +138,8 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose document holds a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose document holds a benchmark item; rows without a ``doc_id`` go by their text."""
+    name = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+    named = docs.withColumn("_name", name)
+    leaked = find_leaks(named.select(F.col("_name").alias("doc_id"), "text"), benchmark)
+    return named.join(leaked.select(F.col("doc_id").alias("_name")).distinct(), "_name", "left_anti").select(*docs.columns)

@@ -171,9 +171,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify(docs, docs.where("NOT held_out")).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language cannot be told: texts that are NULL or have no letter.
+def in_known_language(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
+    """``docs`` that the classifiers place in one of ``languages``, with that language as their ``lang``.
 
-    The score of a guess rejects nothing, as clean texts between related languages have low ones too.
+    By default every language stays that ``docs`` has a label of.  Texts that are NULL or have no
+    letter go.  If no row has a label there is nothing to learn from, and all others stay as they are.  The
+    score rejects nothing, as clean texts between related languages have low ones too.
     """
-    return docs.where(has_letters("text"))
+    lettered = docs.where(has_letters("text"))
+    model = fit_languages(docs)
+    if model is None:
+        return lettered
+    guess = lettered.withColumn("_guess", _predictor(model)(F.lower(F.col("text").cast("string"))))
+    if languages is not None:
+        guess = guess.where(F.col("_guess.lang").isin(languages))
+    return guess.withColumn("lang", F.col("_guess.lang")).select(*docs.columns)

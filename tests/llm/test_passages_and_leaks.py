@@ -46,6 +46,19 @@ def test_leaks_with_a_few_edits_are_found(spark, monkeypatch):
     assert dc.find_leaks(docs, bench.limit(0)).count() == 0 == dc.find_leaks(docs.limit(0), bench).count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([
+        (1, "He asked: what is the capital of France? Nobody knew."), (2, "what is the capital of Francetown"),
+        (3, "somewhat is the capital of france"), (4, "What is the  CAPITAL of -- France"), (None, "Say: capital of France!"),
+        (None, "nothing")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "What is the capital of France?"), (8, "?!"), (9, "say capital")],
+                                  "item_id long, text string")
+    assert {tuple(r) for r in dc.find_leaks(docs, bench).select("doc_id", "item_id", "distance").collect()} == {
+        (1, 7, 0), (4, 7, 0), (None, 9, 0)}
+    assert [tuple(r) for r in dc.without_leaks(docs, bench).orderBy("doc_id").collect()] == [
+        (None, "nothing"), (2, "what is the capital of Francetown"), (3, "somewhat is the capital of france")]
+
+
 def test_passages_equal_looking_up_every_window(spark):
     shared, short = prose(20, 70), prose(21, 45)
     rows = [(i, f"{prose(30 + i, 40 + i)} {shared if i % 2 else short}\n{prose(60 + i, 30)}") for i in range(12)]

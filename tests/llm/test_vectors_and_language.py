@@ -4,7 +4,7 @@ import numpy as np
 from texts import SCHEMA, corpus, prose
 
 from gridqc.llm import nearest_vectors as nv
-from gridqc.llm.language import identify, with_known_language
+from gridqc.llm.language import identify, in_known_language
 
 
 def test_top_matches_equal_scoring_all_pairs(spark, monkeypatch):
@@ -55,8 +55,10 @@ def test_texts_without_letters_have_no_language(spark):
     assert len(got) == docs.count()
     for r in got:
         assert (r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or ""))
-    kept = with_known_language(docs)
+    kept = in_known_language(docs)
     assert kept.columns == docs.columns and kept.count() == sum(r.lang_pred != "und" for r in got)
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {
+        (r.doc_id, r.lang_pred) for r in got if r.lang_pred != "und"}
     assert {r.lang_pred for r in identify(docs, docs.where("lang IS NULL")).collect()} == {"und"}
     assert identify(docs.limit(0), docs).count() == 0
 
@@ -64,4 +66,13 @@ def test_texts_without_letters_have_no_language(spark):
 def test_texts_with_letters_stay_without_any_label(spark):
     docs = spark.createDataFrame([(1, "a river", None), (2, None, None), (3, "12 !", None), (4, "да", None)],
                                  "doc_id long, text string, lang string")
-    assert sorted(r.doc_id for r in with_known_language(docs).collect()) == [1, 4]
+    assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [1, 4]
+
+
+def test_classifiers_decide_what_stays(spark):
+    """Labels are missing or wrong in some rows, so only the texts can tell the languages apart."""
+    rows = [(i, prose(i, 60, lang), None if i % 5 == 0 else lang) for i, lang in enumerate(["en", "de", "fr"] * 40)]
+    rows += [(200, prose(200, 60, "de"), "en"), (201, prose(201, 60, "fr"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in in_known_language(docs, ["de", "en"]).collect()}
+    assert kept == {**{i: ["en", "de"][i % 3] for i in range(120) if i % 3 < 2}, 200: "de"}
