@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridqc.llm.decontamination import without_leaks
-from gridqc.llm.language import with_known_language
+from gridqc.llm.language import in_known_language
 from gridqc.llm.mixing import apply_mix
 from gridqc.llm.near_duplicates import keep_one_of_each
 from gridqc.llm.sharding import put_in_shards
@@ -17,8 +17,8 @@ from gridqc.llm.store import RunTables, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are NULL or have no letter go."""
-    return with_known_language(docs)
+    """Documents with their language as classified; texts that are NULL or have no letter go."""
+    return in_known_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
