@@ -50,7 +50,7 @@ REPORT_COLUMNS = REPORT_SCHEMA.fieldNames()
 REPORT_PARTITIONS = ["model", "period", "reference_month"]
 
 
-def _report(cells: DataFrame, baselines: DataFrame, month, with_quantiles: bool = True) -> DataFrame:
+def report_of_cells(cells: DataFrame, baselines: DataFrame, month, with_quantiles: bool = True) -> DataFrame:
     """Counts of ``cells`` (all of data month ``month``) against that month's three history months."""
     baselines = baselines_of_months(baselines, [add_months(month, -k) for k in REFERENCE_OFFSETS])
     fences = fences_by_data_month(baselines)
@@ -76,7 +76,7 @@ def violation_report_frame(grid: DataFrame, catalog: DataFrame, strata: DataFram
     cells = slice_cells(grid, catalog, strata, period_rule="cadence",
                         row_filter=day_or_month_filter(d),
                         extra={"data_month": F.lit(m0)})
-    return _report(cells, baselines, m0, with_quantiles)
+    return report_of_cells(cells, baselines, m0, with_quantiles)
 
 
 def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
@@ -86,7 +86,7 @@ def check_period_frame(grid: DataFrame, catalog: DataFrame, strata: DataFrame,
     cells = slice_cells(grid, catalog, strata, period_rule="cadence",
                         row_filter=utc_month(F.col("time")) == F.lit(m0),
                         extra={"data_month": F.lit(m0)})
-    return _report(cells, baselines, m0, with_quantiles)
+    return report_of_cells(cells, baselines, m0, with_quantiles)
 
 
 def _inputs(spark, data_dir):

@@ -13,8 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import logging
-import zipfile
-import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,8 @@ from pyspark.sql import types as T
 from gridqc.functions.time import add_months, as_date, first_of_month
 from gridqc.operators.catalog import catalog_collections
 from gridqc.operators.sizing import small_side
-from gridqc.sources import tables
-
-# Coordinate aliases, first present wins.
-LEVEL_ALIASES = ["lev", "level", "pressure"]
-LAT_ALIASES = ["lat", "latitude", "y"]
-TIME_ALIASES = ["time", "valid_time", "datetime"]
-LONGITUDE_NAMES = ["lon", "longitude", "x"]
+from gridqc.sources import gridfile, tables
+from gridqc.sources.gridfile import LAT_ALIASES, LEVEL_ALIASES, TIME_ALIASES, GridFile, Slab, npz_slabs
 
 log = logging.getLogger("gridqc")
 
@@ -218,74 +212,112 @@ GRID_CELL_SCHEMA = T.StructType([
 ])
 
 
-def decode_npz(path: str, content: bytes, lat: str, time: str, lev: str | None) -> dict[str, list]:
-    """Decode one ``.npz`` grid file into column arrays.
+def slab_batch(path: str, slab: Slab) -> pa.RecordBatch:
+    """The cells of a slab as rows of ``GRID_CELL_SCHEMA``."""
+    n = len(slab.value)
+    same = lambda value, kind: pa.repeat(pa.scalar(value, kind), n)
+    return pa.RecordBatch.from_arrays([
+        same(path, pa.string()), same(slab.variable, pa.string()), pa.array(slab.time, pa.timestamp("us", tz="UTC")),
+        pa.array(slab.level, mask=np.isnan(slab.level)), pa.array(slab.lat), pa.array(slab.lon), pa.array(slab.value),
+        same(slab.scale_factor, pa.float64())], names=GRID_CELL_SCHEMA.fieldNames())
 
-    ``lat``, ``time`` and ``lev`` are the names of its coordinates; longitude goes by one of
-    ``LONGITUDE_NAMES``.  Time counts seconds since 1970 in UTC.  Every other member is a
-    variable over (time, [level,] latitude, longitude).  Members such as
-    ``name:_FillValue``, ``name:scale_factor`` and ``name:add_offset`` describe
-    how it is stored.
-    """
-    z = np.load(io.BytesIO(content), allow_pickle=False)
-    lon = next(n for n in LONGITUDE_NAMES if n in z.files)
-    axes = {"time": z[time].astype(np.int64) * 1_000_000, "lat": z[lat].astype(float), "lon": z[lon].astype(float)}
-    level = z[lev].astype(float) if lev in z.files else np.array([np.nan])
-    out = {k: [] for k in GRID_CELL_SCHEMA.fieldNames()}
-    for var in sorted(f for f in z.files if f not in (lat, time, lev, lon) and ":" not in f):
-        said = lambda name, default, of=var: z[f"{of}:{name}"].item() if f"{of}:{name}" in z.files else default
-        stored = z[var]
-        data = stored.astype(float) * float(said("scale_factor", 1.0)) + float(said("add_offset", 0.0))
-        data = np.where(stored == said("_FillValue", np.nan), np.nan, data)
-        levels = level if data.ndim == 4 else np.array([np.nan])
-        grid = np.meshgrid(axes["time"], levels, axes["lat"], axes["lon"], indexing="ij")
-        for name, column in zip(("time", "level", "lat", "lon", "value"), (*grid, data)):
-            out[name].append(column.ravel())
-        for name, value in (("path", path), ("variable", var)):
-            out[name].append(np.full(data.size, value, dtype=object))
-        out["scale_factor"].append(np.full(data.size, float(said("scale_factor", 0.0))))
-    return out
 
+def _decode_files(variables: list[str] | None, decoder: Callable):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                path, content, lat, time, level = (column[i].as_py() for column in batch.columns)
+                try:
+                    names = {"lat": lat, "time": time, "level": level}
+                    for slab in decoder(io.BytesIO(content or b""), names, variables):
+                        yield slab_batch(path, slab)
+                except gridfile.DAMAGE:
+                    log.warning("cannot decode %s", path)
+    return run
 
-def _decode_batches(batches):
-    for rb in batches:
-        for file in rb.to_pylist():
-            try:
-                cols = decode_npz(file["path"], file["content"], file["lat_name"], file["time_name"], file["lev_name"])
-            except (ValueError, KeyError, EOFError, OSError, StopIteration, zipfile.BadZipFile, zlib.error):
-                log.warning("cannot decode %s", file["path"])
-                continue
-            if not cols["path"]:
-                continue
-            arrays = []
-            for f in GRID_CELL_SCHEMA.fields:
-                arr = np.concatenate(cols[f.name])
-                if f.name == "time":
-                    arrays.append(pa.array(arr, type=pa.timestamp("us", tz="UTC")))
-                elif f.name == "level":
-                    arrays.append(pa.array(arr, mask=np.isnan(arr)))
-                else:
-                    arrays.append(pa.array(arr))
-            yield pa.RecordBatch.from_arrays(arrays, names=GRID_CELL_SCHEMA.fieldNames())
-
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
-
-def scan_grid(files: DataFrame, manifest: DataFrame) -> DataFrame:
+
+for _module in (__name__, gridfile.__name__):
+    cloudpickle.register_pickle_by_value(__import__(_module, fromlist=["_"]))
+
+
+def scan_grid(files: DataFrame, manifest: DataFrame, variables: list[str] | None = None,
+              decoder: Callable[..., Iterator[Slab]] = npz_slabs) -> DataFrame:
     """Decode grid files into one row per cell, in parallel on the executors.
 
     ``files`` has ``path`` and ``content``, from a stored table or Spark's ``binaryFile`` source;
-    ``manifest`` names each file's coordinates.  Files are decoded one at a time.
-    Those without variables are no grid files and are passed over, and damaged ones
+    ``manifest`` names each file's coordinates.  Cells leave a task in slabs of bounded size, whatever the size
+    of the file.  With ``variables``, only the data of those is unpacked.  ``decoder`` reads another format: it gets
+    an open file, the names of the coordinates and ``variables``, and yields slabs.
+
+    Files without variables are no grid files and are passed over, and damaged ones
     are named in the log.  Level is NULL for 2-D variables and missing cells are NaN.
     ``scale_factor`` is the step of packed values, 0 for others.
     """
     named = manifest.where("n_vars > 0").select("path", "lat_name", "time_name", "lev_name")
-    return files.select("path", "content").join(named, "path").mapInArrow(_decode_batches, GRID_CELL_SCHEMA)
+    return files.select("path", "content").join(named, "path").mapInArrow(
+        _decode_files(variables, decoder), GRID_CELL_SCHEMA)
 
 
 def archived_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the archived grid files."""
     files = spark.read.parquet(tables.table_location(data_dir, "grid_files"))
     return scan_grid(files, tables.file_manifest(spark, data_dir))
+
+
+# ------------------------------------------------------------------ what files say about themselves
+
+HEADER_SCHEMA = ("path string, variable string, readable boolean, n_vars int, level_name string, n_time int, n_level int, "
+                 "n_lat int, n_lon int, packed boolean, lat_name string, lev_name string, time_name string, lat_axis array<double>")
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = [part.split()[0] for part in HEADER_SCHEMA.split(", ")]
+    kinds = {"path": pa.string(), "variable": pa.string(), "readable": pa.bool_(), "packed": pa.bool_(),
+             "level_name": pa.string(), "lat_name": pa.string(), "lev_name": pa.string(), "time_name": pa.string(),
+             "lat_axis": pa.list_(pa.float64())}
+    schema = pa.schema([(c, kinds.get(c, pa.int32())) for c in columns])
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            rows = []
+            try:
+                file = GridFile(io.BytesIO(content.as_py() or b""))
+                if not file.is_whole():
+                    raise ValueError("a member is damaged")
+                names = file.names
+                for variable in file.variables:
+                    shape = file.shapes[variable]
+                    levels = shape[1] if len(shape) == 4 else None
+                    rows.append({
+                        "path": path.as_py(), "variable": variable, "readable": True, "n_vars": len(file.variables),
+                        "level_name": names["level"] if levels is not None else None, "n_time": shape[0],
+                        "n_level": levels, "n_lat": shape[-2], "n_lon": shape[-1],
+                        "packed": any(f"{variable}:{a}" in file.shapes for a in ("scale_factor", "add_offset")),
+                        "lat_name": names["lat"], "lev_name": names["level"], "time_name": names["time"],
+                        "lat_axis": file.array(names["lat"]).astype(float)})
+            except (*gridfile.DAMAGE, IndexError):
+                rows = [{"path": path.as_py(), "readable": False}]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """Each variable of ``files`` (``path``, ``content``) with its dimensions, without decoding any data.
+
+    A file without variables gives no row, and one that is no complete archive a row with ``readable`` false.
+    """
+    return files.select("path", "content").mapInArrow(_read_headers, HEADER_SCHEMA)
+
+
+def listing_differences(headers: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``headers`` with ``differs``: what ``manifest`` states otherwise about the file, NULL if it does not list it."""
+    facts = ["n_vars", "lat_name", "lev_name", "time_name", "lat_axis"]
+    listed = manifest.select("path", F.lit(True).alias("_listed"), *[F.col(c).alias(f"_{c}") for c in facts])
+    wrong = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in facts]))
+    return headers.join(listed, "path", "left").withColumn(
+        "differs", F.when(F.col("readable") & F.col("_listed"), wrong))
+
+
+def describe_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variable of the archived files with its dimensions, and where the file listing says otherwise."""
+    stored = spark.read.parquet(tables.table_location(data_dir, "grid_files"))
+    return listing_differences(file_headers(stored), tables.file_manifest(spark, data_dir)).select(
+        "path", "variable", "readable", "n_vars", "level_name", "n_time", "n_level", "n_lat", "n_lon", "packed", "differs")

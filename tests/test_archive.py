@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 import io
 import math
 
@@ -69,6 +70,55 @@ def test_archived_day_digests_count_each_decoded_cell_once(spark, small_dir):
         assert got.agg(F.sum("total_weight")).first()[0] == len(once) + edges
 
 
+def test_archived_day_check_equals_the_check_of_its_cells(spark, small_dir):
+    got = archive.check_archived_day(spark, small_dir, "2024-02-15").toPandas()
+    cells = archive.archived_day(spark, small_dir, "2024-02-15", "test").toPandas()
+    strata = tables.lat_strata(spark, small_dir).toPandas()
+    assert len(got) and not got.duplicated(["model", "reference_month", "id_string"]).any()
+    for row in got.itertuples():
+        band = strata[strata["stratum"] == row.stratum].iloc[0]
+        same = cells[(cells["model"] == row.model) & (cells["collection"] == row.collection)
+                     & (cells["variable"] == row.variable) & cells["lat"].between(band["lat_min"], band["lat_max"])
+                     & (cells["level"].isna() if math.isnan(row.level) else cells["level"] == row.level)]
+        finite = same["value"][np.isfinite(same["value"])]
+        assert (row.n_finite, row.no_of_violations_left, row.no_of_violations_right) == (
+            len(finite), (finite < row.fence_low).sum(), (finite > row.fence_high).sum())
+
+
+def test_files_combine_by_their_coordinates(spark):
+    day, nan = dt.datetime(2024, 2, 15), math.nan
+    rows = [("a", "v", 0.0, 1.0), ("b", "v", 0.0, 1.0), ("b", "v", 0.0, 1.0), ("a", "v", 1.0, nan), ("b", "v", 1.0, 5.0),
+            ("a", "v", 2.0, nan), ("c", "v", 3.0, math.inf), ("a", "w", 0.0, 1.0), ("b", "w", 0.0, 1.0000001)]
+    cells = spark.createDataFrame([(p, "m", "c", day.date(), v, day, None, lat, 0.0, x) for p, v, lat, x in rows],
+                                  "path string, model string, collection string, period date, variable string, "
+                                  "time timestamp, level double, lat double, lon double, value double")
+    got = {(r.variable, r.lat): (r.n_files, r.least, r.greatest) for r in archive.combine_files(cells).collect()}
+    assert got == {("v", 0.0): (2, 1.0, 1.0), ("v", 1.0): (2, 5.0, 5.0), ("v", 2.0): (1, None, None),
+                   ("v", 3.0): (1, math.inf, math.inf), ("w", 0.0): (2, 1.0, 1.0000001)}
+
+
+def test_a_dataset_in_conflict_gives_no_rows(spark, small_dir):
+    """Against the same rule in pandas, with files found by their names."""
+    axes = tables.file_manifest(spark, small_dir).where(archive.files.usable_axis(F.col("lat_axis"))).select("path", "model")
+    cells = archive.files.archived_cells(spark, small_dir).join(axes, "path").toPandas()
+    want, refused = {}, 0
+    for model in tables.model_catalog(spark, small_dir).collect():
+        for collection in model.collections:
+            of_model = cells[(cells["model"] == model.model) & ~cells["variable"].isin(model.excluded)]
+            named = [p for p in of_model["path"].unique() if fnmatch.fnmatchcase(p, f"*/*{collection}.[0-9]*.nc*") and "retry" not in p]
+            for folder in {p.rsplit("/", 1)[0] for p in named}:
+                own = of_model[of_model["path"].isin([p for p in named if p.rsplit("/", 1)[0] == folder])]
+                values = own.groupby(["variable", "time", "level", "lat", "lon"], dropna=False)["value"].agg(["nunique", "max"])
+                if (values["nunique"] > 1).any():
+                    refused += 1
+                else:
+                    want |= {(model.model, collection, folder, *map(str, k)): v for k, v in values["max"].items()}
+    got = archive.combined_dataset(spark, small_dir)
+    assert len(want) == got.count() == got.select(*archive.DATASET, *archive.CELL_PLACE).distinct().count() > 0
+    assert sum(not math.isnan(v) for v in want.values()) == got.where("NOT isnan(value)").count()
+    assert got.select("model", "collection", "period").distinct().count() == len({k[:3] for k in want})
+
+
 def test_one_day_is_built_alone(spark, small_dir):
     whole = facts(baselines.build_daily_digests(spark, small_dir))
     one = baselines.build_daily_digests(spark, small_dir, "2024-02-10", "2024-02-11")
