@@ -46,10 +46,28 @@ PARTIAL_FLUSH_ROWS = 500_000
 def _window_edges(total: float) -> np.ndarray:
     """Ranks around each grid probability: half the allowed error to either side."""
     p = np.asarray(QUANTILE_GRID)
-    half = 0.01 * np.minimum(p, 1 - p) * total + 0.5
-    # In 1024ths, so that the weights of split points add up exactly.
-    edges = np.round(np.concatenate([p * total - half, p * total + half]) * 1024) / 1024
-    return edges[(edges > 0) & (edges < total)]
+    half = 0.01 * np.minimum(p, 1 - p) * total
+    # In steps of a power of two, so that the weights of split points add up exactly.
+    step = 2.0 ** (np.floor(np.log2(total)) - 50)
+    edges = np.round(np.concatenate([p * total - half, p * total + half]) / step) * step
+    return np.unique(edges[(edges > 0) & (edges < total)])
+
+
+def _spaced_ends(ends: np.ndarray, least: float, taken: np.ndarray, room: int) -> np.ndarray:
+    """Up to ``room`` ends of points, evenly spaced on a logit scale, beside those already ``taken``.
+
+    In the tails many places fall on the same point, so more are tried until the room is used.
+    """
+    total = ends[-1]
+    reach = np.log(2 * max(total / least, 1.0))
+    found, places = ends[-1:], room
+    while places < 20 * room:
+        ranks = total / (1 + np.exp(-np.linspace(-reach, reach, int(places))))
+        more = np.unique(ends[np.minimum(np.searchsorted(ends, ranks), len(ends) - 1)])
+        if len(np.setdiff1d(more, taken)) > room:
+            break
+        found, places = more, places * 1.05 + 1
+    return found
 
 
 def compress(points: np.ndarray, limit: int) -> np.ndarray:
@@ -57,30 +75,21 @@ def compress(points: np.ndarray, limit: int) -> np.ndarray:
     first = np.flatnonzero(np.r_[True, points[1:, 0] != points[:-1, 0]])
     mean, weight = points[first, 0], np.add.reduceat(points[:, 1], first)
     low, high = np.minimum.reduceat(points[:, 2], first), np.maximum.reduceat(points[:, 3], first)
-    room = limit - 1 - 2 * len(QUANTILE_GRID)
-    if len(mean) <= room and weight.max() <= 1:
+    if len(mean) <= limit - 1 - 2 * len(QUANTILE_GRID) and weight.min() == weight.max() == 1:
         return np.column_stack([mean, weight, low, high])
 
     ends = np.cumsum(weight)
     total = ends[-1]
     starts = np.r_[0.0, ends[:-1]]
     cuts = _window_edges(total)
-    # Cut between two points rather than within a rank of it.
-    row = np.minimum(np.searchsorted(ends, cuts), len(ends) - 1)
-    near_start, near_end = cuts - starts[row] <= 0.5, ends[row] - cuts <= 0.5
-    cuts = np.where(near_end, ends[row], np.where(near_start, starts[row], cuts))
+    room = limit - 1 - len(cuts)
     if len(mean) <= room:
         cuts = np.r_[cuts, ends]
     else:
         heavy = np.argsort(-weight, kind="stable")[:room // 3]
         heavy = heavy[weight[heavy] > total / (2 * limit)]
-        heavy = heavy[weight[heavy] > 1]
-        own = np.unique(np.r_[starts[heavy], ends[heavy]])
-        reach = np.log(2 * max(total, 1.0))
-        spaced = total / (1 + np.exp(-np.linspace(-reach, reach, room - len(own))))
-        # Wide centroids end where points do.
-        spaced = ends[np.minimum(np.searchsorted(ends, spaced), len(ends) - 1)]
-        cuts = np.r_[cuts, own, spaced, total]
+        cuts = np.union1d(cuts, np.r_[starts[heavy], ends[heavy]])
+        cuts = np.r_[cuts, _spaced_ends(ends, weight.min(), cuts, limit - 1 - len(cuts)), total]
     cuts = np.unique(cuts[cuts > 0])
 
     edges = np.union1d(ends, cuts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import duck
 from digest_bounds import check_digest, interpolate
 from gridqc.functions.quantiles import with_digest_quantiles
-from gridqc.operators.tdigest import digest_values, merge_digests
+from gridqc.operators.tdigest import compress, digest_values, merge_digests
 from gridqc.plans import baselines, history
 
 KEYS = ["model", "collection", "variable", "level", "stratum"]
@@ -170,3 +170,27 @@ def test_long_term_pools_every_month(spark, small_dir):
     assert set(got) == set(want)
     for k, v in got.items():
         assert v[0] == want[k][0] and v[1] == pytest.approx(want[k][1]) and v[2:] == want[k][2:]
+
+
+@pytest.mark.parametrize("seed", range(20))
+@pytest.mark.parametrize("spread, places", [(100, 0), (15, 1)])
+def test_rounded_values_keep_the_bound_for_any_weight(seed, spread, places):
+    """A month of made-up rounded values, digested whole and merged from 31 days, and weighted points."""
+    pick = np.random.default_rng(seed)
+    days = np.round(pick.normal(280, spread, (31, 3000)), places)
+
+    def digest(values, weights, limit=300):
+        rows = np.column_stack([values, weights, values, values])
+        return compress(rows[np.lexsort((weights, values))], limit)
+
+    def problems(found, values, weights):
+        return check_digest(found[:, :2].tolist(), found[:, 2].min(), found[:, 3].max(),
+                            list(zip(values.tolist(), weights.tolist())))
+
+    whole, ones = days.ravel(), np.ones(days.size)
+    assert not problems(digest(whole, ones), whole, ones)
+    merged = np.concatenate([digest(day, np.ones(len(day))) for day in days])
+    assert not problems(compress(merged[np.argsort(merged[:, 0], kind="stable")], 300), whole, ones)
+    weights = np.cos(pick.uniform(-1.4, 1.4, 3000))
+    for scale in (0.001, 1, 1000):
+        assert not problems(digest(days[0], weights * scale), days[0], weights * scale)
