@@ -17,8 +17,7 @@ from gridqc.operators.stats import exact_quantiles
 from gridqc.plans.baselines import DAY_DIGEST_KEY, distinct_day_digests, month_of_days, slice_digests
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.plans.report import REPORT_SCHEMA, stored_report
-from gridqc.session import table_path
-from gridqc.sinks import log_rows
+from gridqc.sinks import log_rows, store_result
 from gridqc.sources import tables
 
 log = logging.getLogger("gridqc")
@@ -141,9 +140,7 @@ def validate_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     d = digest_problems(distinct_day_digests(tables.day_digests(spark, data_dir)))
     bad = d.where(F.size("problems") > 0).select(
         "digest_path", "model", "period", "tile", *KEY, "problems")
-    path = table_path(spark, "digest_quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_result(bad, data_dir, "digest_quarantine")
 
 
 def clean_digests(day_digests: DataFrame) -> DataFrame:

@@ -75,12 +75,23 @@ def month_of_days(day_digests: DataFrame, compression: int = DEFAULT_COMPRESSION
 # ------------------------------------------------------------------ stores
 
 def baseline_store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    """The versioned baseline store a job upserts into, seeded from the stored baselines."""
-    store = VersionedTable(spark, table_path(spark, f"baseline_store/{name}/{data_tag(data_dir)}"),
-                           BASELINE_SCHEMA)
-    if not store.exists():
-        seed = tables.baselines(spark, data_dir).dropDuplicates(BASELINE_KEY)
-        store.publish(seed.select(*[F.col(f.name).cast(f.dataType) for f in BASELINE_SCHEMA]))
+    """The versioned baseline store a job upserts into, filled from the stored baselines.
+
+    Months of the stored baselines that are new or have changed since the store last saw them
+    replace its own; what jobs have upserted for others stays.
+    """
+    root, month = table_path(spark, f"baseline_store/{name}/{data_tag(data_dir)}"), ["model", "year", "month"]
+    store = VersionedTable(spark, root, BASELINE_SCHEMA)
+    source = tables.baselines(spark, data_dir).dropDuplicates(BASELINE_KEY).select(
+        *[F.col(f.name).cast(f.dataType) for f in BASELINE_SCHEMA])
+    content = F.sum(F.xxhash64(*source.columns).cast("decimal(38,0)")).cast("string").alias("content")
+    now = source.groupBy(*month).agg(content)
+    seen = VersionedTable(spark, f"{root}/seen", now.schema)
+    news = now.exceptAll(seen.read()).collect()  # one row for each new or changed month
+    if news:
+        changed = F.broadcast(spark.createDataFrame(news, now.schema))
+        store.publish(source.join(changed, month, "left_semi"), changed.select(*month))
+        seen.publish(changed, changed.select(*month))
     return store
 
 

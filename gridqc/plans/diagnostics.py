@@ -25,7 +25,7 @@ from gridqc.operators.strata import assign_strata
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.plans.report import report_of_date
 from gridqc.session import data_tag, table_path
-from gridqc.sinks import VersionedTable, read_partitioned
+from gridqc.sinks import VersionedTable, read_partitioned, store_result
 from gridqc.sources import tables
 from gridqc.sources.tables import GRID_COLUMNS
 
@@ -56,20 +56,15 @@ def quarantine_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     grid = tables.grid_values(spark, data_dir)
     tagged = quarantine_reason(grid, tables.model_catalog(spark, data_dir))
-    q_path, c_path = table_path(spark, "grid_quarantine"), table_path(spark, "grid_clean")
-    (tagged.where(F.col("reason").isNotNull())
-     .select("path", "model", "collection", "variable", "time", "level", "lat", "lon", "value",
-             "reason")
-     .write.mode("overwrite").parquet(q_path))
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(c_path)
-    return spark.read.parquet(q_path)
+    store_result(tagged.where(F.col("reason").isNull()).drop("reason"), data_dir, "grid_clean")
+    return store_result(tagged.where(F.col("reason").isNotNull()).select(
+        "path", "model", "collection", "variable", "time", "level", "lat", "lon", "value", "reason"),
+        data_dir, "grid_quarantine")
 
 
 def deduplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell (latest copy) written as a table and read back."""
-    path = table_path(spark, "grid_cells")
-    dedup_cells(tables.grid_values(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_result(dedup_cells(tables.grid_values(spark, data_dir)), data_dir, "grid_cells")
 
 
 def combine_by_coords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +209,7 @@ def purge_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridqc.schemas import BASELINE_SCHEMA
     b = tables.baselines(spark, data_dir)
     keep = b.na.drop(how="any", subset=REQUIRED)
-    store = VersionedTable(spark, table_path(spark, "purged_baselines"), BASELINE_SCHEMA,
+    store = VersionedTable(spark, table_path(spark, f"purged_baselines/{data_tag(data_dir)}"), BASELINE_SCHEMA,
                            partition_cols=())
     store.publish(keep.select(*[F.col(f.name).cast(f.dataType) for f in BASELINE_SCHEMA]))
     survivors = store.read()
@@ -296,12 +291,7 @@ def export_slices(spark: SparkSession, data_dir: str, model: str = "FCST9", mont
     cells = join_on_keys(cells, small_side(keys), KEY, "left_semi")
     out = cells.select("model", "collection", "variable", "level", "stratum", "time", "lat",
                        "lon", "value")
-    path = table_path(spark, f"exported_slices/{data_tag(data_dir)}")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("collection", "variable").parquet(path))
-    back = spark.read.parquet(path)
-    return back.select("model", "collection", "variable", "level", "stratum", "time", "lat",
-                       "lon", "value")
+    return store_result(out, data_dir, "exported_slices", ("collection", "variable"))
 
 
 def map_frames(spark: SparkSession, data_dir: str, model: str = "FCST9",

@@ -8,8 +8,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridqc.session import table_path
-from gridqc.sinks import delete_own_path
+from gridqc.session import data_tag, table_path
+from gridqc.sinks import delete_own_path, new_version
 from gridqc.sources import tables
 
 log = logging.getLogger("gridqc")
@@ -56,4 +56,5 @@ def compact_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     ``drop_source_path`` to :func:`compact` for folders this job wrote.
     """
     src = tables.day_digests(spark, data_dir)
-    return compact(spark, src, table_path(spark, "compacted_day_digests"))
+    return compact(spark, src, table_path(
+        spark, f"compacted_day_digests/{data_tag(data_dir)}/{new_version()}"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridqc.operators.sizing import join_on_keys, small_side
+from gridqc.session import data_tag, table_path
 
 log = logging.getLogger("gridqc")
 
@@ -50,6 +51,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def store_result(df: DataFrame, data_dir: str, name: str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Write a job's result into a folder of its own and return what was written.
+
+    Results of other runs and other data folders stay readable.
+    """
+    spark = df.sparkSession
+    path = table_path(spark, f"{name}/{data_tag(data_dir)}/{new_version()}")
+    df.write.partitionBy(*partition_cols).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def log_rows(df: DataFrame) -> None:
     """Log each row from the executors, so that a long list never passes through the driver."""
 
@@ -72,7 +84,7 @@ def new_version() -> str:
 class VersionedTable:
     """A table published in whole-partition versions.
 
-    Data files live under ``root/data/<partition columns>/version=<id>``; a
+    Data files live under ``root/data/version=<id>/<partition columns>``; a
     small ``root/versions`` table lists committed (partition, version) pairs.
     Writers add a new version of each partition they change and only then
     append its entry, so a failed write changes nothing and readers keep
@@ -104,16 +116,26 @@ class VersionedTable:
         return m.groupBy(*self.partition_cols).agg(F.max("version").alias("version"))
 
     def read(self) -> DataFrame:
-        """The newest published version of every partition."""
+        """The newest published version of every partition; only folders of current versions are read."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        data_schema = T.StructType(list(self.schema.fields)
-                                   + [T.StructField("version", T.StringType(), True)])
-        data = self.spark.read.schema(data_schema).parquet(self.data_path)
-        latest = small_side(self.current_versions())
-        return (data.join(latest, self.partition_cols + ["version"], "left_semi")
+        current = self.current_versions()
+        versions = [row["version"] for row in current.select("version").distinct().collect()]  # one for each run
+        return (self._data(versions).join(small_side(current), self.partition_cols + ["version"], "left_semi")
                 .select(*self.schema.fieldNames()))
 
+    def read_version(self, version: str) -> DataFrame:
+        """What one run has published."""
+        return self._data([version]).select(*self.schema.fieldNames())
+
+    def _data(self, versions: list[str]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
+        folders = [f"{self.data_path}/version={version}" for version in versions]
+        folders = [folder for folder in folders if path_exists(self.spark, folder)]  # an empty result has none
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*folders)
+
     def publish(self, df: DataFrame, partitions: DataFrame | Column | None = None) -> str:
         """Write ``df`` as a new version of every partition it touches.
 
@@ -129,15 +151,13 @@ class VersionedTable:
                 stale = self.current_versions().where(partitions).select(*self.partition_cols)
             partitions = None
         (df.select(*self.schema.fieldNames()).withColumn("version", F.lit(version))
-         .write.mode("append").partitionBy(*self.partition_cols, "version")
+         .write.mode("append").partitionBy("version", *self.partition_cols)
          .parquet(self.data_path))
         if not self.partition_cols:
             written = self.spark.createDataFrame([(version,)], self._manifest_schema())
         else:
             if partitions is None:
-                with_version = T.StructType([*self.schema.fields, T.StructField("version", T.StringType())])
-                partitions = (self.spark.read.schema(with_version).parquet(self.data_path)
-                              .where(F.col("version") == version).select(*self.partition_cols))
+                partitions = self.read_version(version).select(*self.partition_cols)
             if stale is not None:
                 partitions = partitions.unionByName(stale)
             written = (partitions.select(*[F.col(c).cast(self.schema[c].dataType)
@@ -179,9 +199,6 @@ def replace_in_scope(spark: SparkSession, df: DataFrame, path: str, schema: T.St
     not outlive a rerun.
     """
     store = VersionedTable(spark, path, schema, tuple(partition_cols))
-    if isinstance(scope, Column):
-        store.publish(df.hint("rebalance", *partition_cols), scope)
-        return store.read().where(scope)
-    scope = scope.select(*partition_cols).distinct()
-    store.publish(df.hint("rebalance", *partition_cols), scope)
-    return store.read().join(small_side(scope), partition_cols, "left_semi")
+    if not isinstance(scope, Column):
+        scope = scope.select(*partition_cols).distinct()
+    return store.read_version(store.publish(df.hint("rebalance", *partition_cols), scope))

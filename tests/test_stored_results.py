@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridqc.operators.stats import exact_quantiles, histogram
-from gridqc.plans import audits, baselines, diagnostics, report
+from gridqc.plans import audits, baselines, diagnostics, maintenance, report
 from gridqc.plans.report import REPORT_PARTITIONS, REPORT_SCHEMA, report_path
 from gridqc.sinks import VersionedTable, replace_in_scope
 
@@ -64,6 +64,31 @@ def test_exports_do_not_mix(spark, small_dir):
     assert {r.variable for r in got.select("variable").collect()} <= {two.split("|")[1]}
 
 
+@pytest.mark.parametrize("job", [diagnostics.quarantine_grid_rows, diagnostics.deduplicate_cells, diagnostics.export_slices,
+                                 diagnostics.purge_incomplete, audits.validate_digests, maintenance.compact_digests])
+def test_a_result_outlives_later_runs(spark, small_dir, odd_dir, job):
+    first = job(spark, small_dir)
+    before, other = first.count(), job(spark, odd_dir)
+    again = job(spark, small_dir)
+    assert (first.count(), again.count()) == (before, before)
+    assert other.count() == job(spark, odd_dir).count()
+
+
+def test_baseline_store_follows_its_source(spark, data):
+    folder = data()
+    store = baselines.baseline_store(spark, folder, "follow")
+    before = store.read()
+    row = before.where("year = 2023 AND month = 1").first()
+    store.upsert(spark.createDataFrame([{**row.asDict(), "id_string": "new"}], before.schema), baselines.BASELINE_KEY)
+    assert baselines.baseline_store(spark, folder, "follow").read().count() == before.count() + 1
+    changed = spark.read.parquet(f"{folder}/baselines.parquet").withColumn(
+        "compression", F.when(F.expr("year = 2023 AND month = 2"), 77).otherwise(F.col("compression")))
+    spark.createDataFrame(changed.collect(), changed.schema).write.mode("overwrite").parquet(f"{folder}/baselines.parquet")
+    after = baselines.baseline_store(spark, folder, "follow").read()
+    assert after.count() == before.count() + 1
+    assert {r.month for r in after.where("compression = 77").select("month").distinct().collect()} == {2}
+
+
 def test_audit_finds_a_changed_stored_row(spark, data):
     folder, day = data(), dt.date(2024, 2, 15)
     stored = report.violation_report(spark, folder, day)
