@@ -60,13 +60,18 @@ def _spaced_ends(ends: np.ndarray, least: float, taken: np.ndarray, room: int) -
     """
     total = ends[-1]
     reach = np.log(2 * max(total / least, 1.0))
-    found, places = ends[-1:], room
-    while places < 20 * room:
+    found, fewest, most = ends[-1:], room, 20 * room
+    places = fewest
+    for _ in range(8):
         ranks = total / (1 + np.exp(-np.linspace(-reach, reach, int(places))))
-        more = np.unique(ends[np.minimum(np.searchsorted(ends, ranks), len(ends) - 1)])
-        if len(np.setdiff1d(more, taken)) > room:
-            break
-        found, places = more, places * 1.05 + 1
+        at = np.minimum(np.searchsorted(ends, ranks), len(ends) - 1)
+        more = ends[at[np.flatnonzero(np.diff(at, prepend=-1))]]
+        known = taken[np.minimum(np.searchsorted(taken, more), len(taken) - 1)] == more
+        if np.count_nonzero(~known) <= room:
+            found, fewest = more, places
+        else:
+            most = places
+        places = np.sqrt(fewest * most)
     return found
 
 
