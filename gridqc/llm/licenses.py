@@ -1,6 +1,6 @@
 """Licences of files: by the likeness of their lines to known notices, else by their folder.
 
-Lines and notices are compared as sparse TF-IDF vectors.  A file without a notice
+Lines, paragraphs and notices are compared as sparse TF-IDF vectors.  A file without a notice
 of its own takes the licence of the nearest folder above it that has a licence file.
 """
 
@@ -14,7 +14,11 @@ from gridqc.llm.store import RunTables
 # Least cosine of a line and a notice.
 LIKENESS = 0.7
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.-][^/]*)?$"
-# Notices as they stand in file headers, and first sentences of licence texts.
+# A paragraph ends at a line without letters and digits, such as an empty line of a comment.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+# Copies of each folder's licence that its subfolders are shared out among.
+FOLDER_PARTS = 16
+# Notices as they stand in file headers, and telling paragraphs of licence texts.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -27,11 +31,42 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met:"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *[(name, f"{work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind} as "
+             f"published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) "
+             "any later version.")
+      for name, work, mark, kind, comma, version in [
+          ("GPL-2.0", "This program", ";", "General Public License", ";", "2"),
+          ("GPL-3.0", "This program", ":", "General Public License", ",", "3"),
+          ("LGPL-2.1", "This library", ";", "Lesser General Public License", ";", "2.1"),
+          ("LGPL-3.0", "This program", ":", "Lesser General Public License", ",", "3"),
+          ("AGPL-3.0", "This program", ":", "Affero General Public License", ",", "3")]],
+    *[(name.removesuffix("-only").removesuffix("-or-later"), f"SPDX-License-Identifier: {name}") for name in [
+        "MIT", "ISC", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+        *[gnu + end for gnu in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for end in ("", "-only", "-or-later")]]],
 ]
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
+    """Words in lower case; an SPDX identifier is one term together with its label."""
+    tagged = F.regexp_replace(F.lower(text), r"spdx-license-identifier:\s*", "spdx:")
+    return F.regexp_extract_all(tagged, F.lit(r"spdx:[a-z0-9.+-]+|[a-z0-9]+"), F.lit(0))
 
 
 def _folder(path: Column) -> Column:
@@ -41,20 +76,24 @@ def _folder(path: Column) -> Column:
 def notice_matches(files: DataFrame, notices: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     """Best notice of each file (``path``, ``text``) by the cosine of TF-IDF vectors.
 
-    Every line is compared, and of licence files also the whole text.  Document
+    Every line and every paragraph is compared, and of licence files also the whole text.  Document
     frequencies of all words are counted over all lines.
 
     Returns ``path``, ``license`` and ``likeness``; files below ``likeness`` are absent.
     """
+    lines = F.split("text", "\n")
+    paragraphs = F.filter(F.split("text", _PARAGRAPH_END), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    whole_text = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array())
     pieces = (files.where("path IS NOT NULL AND text IS NOT NULL")
-              .select("path", F.posexplode(F.concat(
-                  F.split("text", "\n"),
-                  F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array()))))
-              .select("path", F.col("pos").alias("piece"), _terms(F.col("col")).alias("terms")))
+              .select("path", F.size(lines).alias("n_lines"),
+                      F.posexplode(F.concat(lines, paragraphs, whole_text)).alias("piece", "content"))
+              .select("path", "piece", (F.col("piece") < F.col("n_lines")).alias("is_line"),
+                      _terms(F.col("content")).alias("terms")))
     terms = notices.select("license", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
 
-    # The empty term stands for the pieces themselves.
-    counted = pieces.select(F.explode(F.concat(F.array_distinct("terms"), F.array(F.lit("")))).alias("term"))
+    # The empty term stands for the lines themselves.
+    counted = pieces.where("is_line").select(
+        F.explode(F.concat(F.array_distinct("terms"), F.array(F.lit("")))).alias("term"))
     frequency = RunTables(files.sparkSession, "line_terms").keep(
         counted.groupBy("term").agg(F.count("*").alias("n")), "frequency")
     n = frequency.where("term = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -105,15 +144,17 @@ def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None
     parts = F.split("folder", "/")
     depth = F.when(F.col("folder") == "", 0).otherwise(F.size(parts))
     folders = (files.where("path IS NOT NULL").select(_folder(F.col("path")).alias("folder")).distinct()
-               .select("folder", F.explode(F.sequence(F.lit(0), depth)).alias("depth"))
+               .withColumn("share", F.pmod(F.xxhash64("folder"), F.lit(FOLDER_PARTS)).cast("int"))
+               .select("folder", "share", F.explode(F.sequence(F.lit(0), depth)).alias("depth"))
                .withColumn("above", F.array_join(F.slice(parts, F.lit(1), F.col("depth")), "/")))
-    nearest = tables.keep(folders.join(licensed, "above").groupBy("folder")
-                          .agg(F.max(F.struct("depth", "best")).alias("near"))
-                          .select("folder", "near.best.*").toDF("folder", "near_likeness", "near_license",
-                                                                "near_path"), "nearest")
+    shared = licensed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FOLDER_PARTS - 1))))
+    nearest = tables.keep(folders.join(shared, ["above", "share"]).groupBy("folder")
+                          .agg(F.max(F.struct("depth", "best")).alias("near")).select("folder", "near.best"), "nearest")
+    own = own.select(F.col("path").alias("own_path"), F.struct("likeness", "license", "path").alias("own"))
+    # The caller's columns travel in one of their own, so that no name can clash.
     kept = [c for c in files.columns if c not in ("text", "license", "likeness", "found_in")]
-    return (files.select(*kept).withColumn("folder", _folder(F.col("path")))
-            .join(own.withColumn("found_in", F.col("path")), "path", "left").join(nearest, "folder", "left")
-            .select(*kept, F.coalesce("license", "near_license").alias("license"),
-                    F.coalesce("likeness", "near_likeness").alias("likeness"),
-                    F.coalesce("found_in", "near_path").alias("found_in")))
+    found = (files.select(F.struct(*kept).alias("kept"))
+             .join(own, F.col("kept.path") == F.col("own_path"), "left")
+             .join(nearest, _folder(F.col("kept.path")) == F.col("folder"), "left")
+             .withColumn("found", F.coalesce("own", "best")))
+    return found.select("kept.*", "found.license", "found.likeness", F.col("found.path").alias("found_in"))

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from gridqc.llm.store import RunTables
 
 # An equals sign belongs to a string only as padding at its end; elsewhere it parts a name from its value.
-_CANDIDATE = r"""[A-Za-z0-9+/_-]{16,}(?:={1,2}(?!["']?[A-Za-z0-9+/_=-]))?"""
+_PADDING = r"""(?:={1,2}(?!["'`]?[A-Za-z0-9+/_=-]))?+"""
+_CANDIDATE = "|".join([
+    # Assigned values of any characters: in quotes, or up to the next separator, such as an ampersand before a name.
+    # An address is no value.
+    r"""(?<=[=:]")[^\s"]{6,}+(?=")""", r"(?<=[=:]')[^\s']{6,}+(?=')", r"(?<=[=:]`)[^\s`]{6,}+(?=`)",
+    r"""(?<=[=:])(?!//|&)[^\s"'`,;&=:]++(?:&(?!\w+=)[^\s"'`,;&=:]*+){0,9}+""" + _PADDING,
+    # Long runs anywhere, but for the names of such values.
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+" + _PADDING + r"""(?!["'`]?[=:]["'`]?[^\s"'`])""",
+])
+_LIKELY_LINE = r"[=:]\s*\S{6}|[A-Za-z0-9+/_-]{16}"
 # Files that a word occurs in before it counts as part of the dictionary.
 DICTIONARY_FILES = 10
 # Labelled findings that the forest is fitted on, at most about so many of them.
@@ -21,17 +30,21 @@ _PLACE = ["doc_id", "path", "line", "word", "part"]
 
 
 def candidates(files: DataFrame) -> DataFrame:
-    """Strings of 16 characters or more with a digit, with the two words before and the one after.
+    """Strings that could be credentials, with the two words before and the one after.
 
-    A word without white space can hold several of them, such as a line of minified JSON.
+    These are assigned values of 6 characters or more, whatever they consist of, and all other runs of 16 or
+    more letters, digits and ``+/_-``.  A word without white space can hold several of them, such
+    as a line of minified JSON.
     """
     lines = (files.select("doc_id", "path", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .where(F.col("content").rlike(_CANDIDATE)))
+             .where(F.col("content").rlike(_LIKELY_LINE)))
     words = lines.withColumn("words", F.split("content", r"\s+"))
-    at = words.select("doc_id", "path", "line", "words", F.posexplode("words").alias("word", "one"))
+    # A sign at the end of a word assigns the next one.
+    assigned = F.expr("transform(words, (w, i) -> concat(IF(i > 0, regexp_extract(words[i - 1], '[=:]$', 0), ''), w))")
+    at = words.select("doc_id", "path", "line", "words", F.posexplode(assigned).alias("word", "one"))
     found = at.select("*", F.posexplode(F.regexp_extract_all("one", F.lit(_CANDIDATE), F.lit(0)))
                       .alias("part", "value"))
-    return (found.where(F.col("value").rlike("[0-9]"))
+    return (found.where(F.length("value") >= 6)
             .select(*_PLACE, "value",
                     F.expr("slice(words, greatest(word - 1, 1), least(word, 2))").alias("before"),
                     F.expr("slice(words, word + 2, 1)").alias("after")))
@@ -53,11 +66,14 @@ def dictionary(files: DataFrame, least_files: int = DICTIONARY_FILES) -> DataFra
 
 def describe(found: DataFrame, known_words: DataFrame) -> DataFrame:
     """``found`` with ``features``: length, transitions, variety, dictionary coverage and context."""
-    parts = found.select(*_PLACE, F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0)))
-                         .alias("known"))
-    covered = (parts.join(known_words.withColumnRenamed("part", "known"), "known").groupBy(*_PLACE).agg(F.sum(F.length("known")).alias("covered"))
-               .select(*[F.col(c).alias(f"_{c}") for c in _PLACE], "covered"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _PLACE]
+    # Each place once, so that a repeated row does not count its words twice.
+    place = [*_PLACE, "value"]
+    parts = found.select(*place).distinct().select("*", F.explode(
+        F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("known"))
+    covered = (parts.join(known_words.withColumnRenamed("part", "known"), "known")
+               .groupBy(*place).agg(F.sum(F.length("known")).alias("covered"))
+               .select(*[F.col(c).alias(f"_{c}") for c in place], "covered"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
     marked = lambda column, mark: F.transform(column, lambda w: F.concat(
         F.lit(mark), F.regexp_replace(F.lower(w), "[^a-z]", "")))
     context = F.concat(marked(F.col("before"), "before "), marked(F.col("after"), "after "),

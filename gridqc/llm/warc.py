@@ -29,8 +29,10 @@ ARCHIVE_BYTES = 64 << 20
 _READ = 1 << 20
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
+_VERSION_LINE = re.compile(rb"\nWARC/\d\.\d\r?\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
-_HEADER_LIMIT = 1 << 16
+_HEADER_END = re.compile(rb"\r?\n\r?\n")
+_LONGEST_MARK = 16
 
 
 class Damaged(Exception):
@@ -62,7 +64,7 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
 def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
     """The record that starts at ``at``, checked, and where it ends."""
     version = _VERSION.match(data, at)
-    head_end = re.compile(rb"\r?\n\r?\n").search(data, at)
+    head_end = _HEADER_END.search(data, at)
     if not version or not head_end:
         raise Damaged("no record header")
     headers = {}
@@ -75,7 +77,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
     if not length.isdecimal() or "warc-type" not in headers or "warc-record-id" not in headers:
         raise Damaged("a required header is missing")
     end = head_end.end() + int(length)
-    block, tail = data[head_end.end():end], re.compile(rb"\r?\n\r?\n").match(data, end)
+    block, tail = bytes(data[head_end.end():end]), _HEADER_END.match(data, end)
     if len(block) < int(length) or not tail:
         raise Damaged("the record does not end where it says")
     said = headers.get("warc-block-digest", "")
@@ -88,7 +90,7 @@ class _Window:
     """Bytes of an open file from a moving position on, read as they are needed."""
 
     def __init__(self, file):
-        self.file, self.start, self.data = file, 0, b""
+        self.file, self.start, self.data = file, 0, bytearray()
 
     def more(self) -> bool:
         new = self.file.read(_READ)
@@ -96,7 +98,8 @@ class _Window:
         return bool(new)
 
     def move_to(self, position: int) -> None:
-        self.data, self.start = self.data[position - self.start:], position
+        del self.data[:position - self.start]
+        self.start = position
 
 
 def _unpack(window: _Window) -> tuple[bytes, int, str]:
@@ -152,20 +155,26 @@ def _member(window: _Window) -> tuple[list[Record | str], int, str]:
 
 def _plain(window: _Window) -> tuple[list[Record], int]:
     """The record that is not compressed and that the window starts with, and its length."""
-    while True:
-        header = window.data[:_HEADER_LIMIT]
-        length = re.search(rb"(?im)^content-length:\s*(\d+)\s*$", header.partition(b"\r\n\r\n")[0])
-        wanted = len(header.partition(b"\r\n\r\n")[0]) + 8 + int(length[1]) if length else _HEADER_LIMIT
-        if len(window.data) >= wanted or not window.more():
-            record, end = parse_record(window.data)
-            return [record], end
+    searched = 0
+    while not (head_end := _HEADER_END.search(window.data, searched)):
+        # No header holds a version line, so the next one ends the search.
+        following = _VERSION_LINE.search(window.data, searched)
+        searched = max(0, len(window.data) - _LONGEST_MARK)
+        if following or not window.more():
+            raise Damaged("the header does not end")
+    length = re.search(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$", window.data[:head_end.start()])
+    wanted = head_end.end() + int(length[1]) + 4 if length else 0
+    while len(window.data) < wanted and window.more():
+        pass
+    record, end = parse_record(window.data)
+    return [record], end
 
 
 def read_records(file) -> Iterator[tuple[int, int, Record | str]]:
     """(start, end, record) of each whole record, and (start, end, reason) of each gap between them."""
     window, gap, reason = _Window(file), None, ""
     while window.data or window.more():
-        while len(window.data) < 16 and window.more():
+        while len(window.data) < _LONGEST_MARK and window.more():
             pass
         position, damage = window.start, ""
         try:
@@ -179,7 +188,7 @@ def read_records(file) -> Iterator[tuple[int, int, Record | str]]:
             gap, reason = (position, str(fault)) if gap is None else (gap, reason)
             found = _START.search(window.data, 1)
             while not found:
-                window.move_to(max(window.start, window.start + len(window.data) - 16))
+                window.move_to(max(window.start, window.start + len(window.data) - _LONGEST_MARK))
                 if not window.more():
                     window.move_to(window.start + len(window.data))
                     break

@@ -61,7 +61,16 @@ def test_whole_records_of_a_damaged_member():
 
 def test_headers_of_any_length():
     long = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:page:9>", "WARC-Target-URI": "data:," + "x" * 100_000}
-    assert read(RECORDS[0] + warc.write_record(long, b"a") + RECORDS[1]) == [0, 9, 1]
+    packed = warc.write_record(long, b"a" * 3_000_000)
+    assert read(RECORDS[0] + packed + RECORDS[1]) == [0, 9, 1]
+    assert read(gzip.decompress(RECORDS[0] + packed + RECORDS[1])) == [0, 9, 1]
+
+
+def test_a_header_without_end_costs_only_its_record():
+    """A header is deliberately cut off in front of the next record."""
+    plain = [gzip.decompress(r) for r in RECORDS]
+    cut = b"WARC/1.1\r\nWARC-Type: resource\r\n"
+    assert read(plain[0] + cut + plain[2]) == [0, (len(plain[0]), len(plain[0]) + len(cut)), 2]
 
 
 def test_pages_round_trip(spark):

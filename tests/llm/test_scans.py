@@ -5,7 +5,7 @@ import hashlib
 from texts import prose
 
 from gridqc.llm.licenses import scan_licenses
-from gridqc.llm.secret_scan import candidates, scan_secrets
+from gridqc.llm.secret_scan import candidates, describe, scan_secrets
 
 
 def test_own_notice_then_nearest_folder(spark):
@@ -28,6 +28,29 @@ def test_common_words_beside_a_notice_weigh_little(spark):
     assert sorted(r.path for r in got.collect()) == sorted(f"h{i}" for i in range(200))
 
 
+def test_usual_headers_and_licence_texts(spark):
+    gnu = ("#\n# {0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} as published by\n"
+           "# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any later version.\n#\nimport os\n")
+    want = {
+        "GPL-3.0": gnu.format("This program", "General Public License", 3),
+        "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C)",
+        "LGPL-3.0": gnu.format("This program", "Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("This program", "Affero General Public License", 3),
+        "BSD-3-Clause": "// SPDX-License-Identifier: BSD-3-Clause\nint main;",
+        "ISC": "/*\n * Permission to use, copy, modify, and distribute this software for any\n * purpose with or without fee is hereby "
+               "granted, provided that the above\n * copyright notice and this permission notice appear in all copies.\n */\nint x;",
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance '
+                      "with the License.\n",
+        None: "// SPDX-License-Identifier: Zlib\nint main;"}
+    rows = [(f"src{i}/f.c", text, "clash", "clash", name) for i, (name, text) in enumerate(want.items())]
+    rows += [(f"other{i}/x", prose(i, 200).replace(" the ", "\n"), "clash", "clash", None) for i in range(40)]
+    got = scan_licenses(spark.createDataFrame(rows, "path string, text string, folder string, near_license string, expected string"))
+    assert got.columns == ["path", "folder", "near_license", "expected", "license", "likeness", "found_in"]
+    found = got.collect()
+    assert [(r.path, r.license) for r in found if r.license != r.expected] == []
+    assert all(r.folder == "clash" for r in found)
+
+
 def made_up(i: int) -> str:
     return hashlib.sha1(str(i).encode()).hexdigest()
 
@@ -56,3 +79,18 @@ def test_every_credential_of_a_word_is_a_candidate(spark):
     files = spark.createDataFrame([(1, "x", text)], "doc_id long, path string, text string")
     got = sorted((r.line, r.part, r.value) for r in candidates(files).collect())
     assert [(line, value) for line, _, value in got] == [(0, a), (0, b), (1, a), (2, padded), (3, padded)]
+
+
+def test_assigned_values_of_any_characters_are_candidates(spark):
+    """All credentials here are made up."""
+    text = "\n".join(["password: tr0ub4dor&3.x", 'pass = "correct.horse!battery@staple$"', "token=abcdefghijklmnopqrstuvwxyz",
+                      "key CorrectHorseBatteryStaple here", "see https://example.com/a for: more", "pin='12 34'", ":", "= ",
+                      "get /a?token=Ab3.x-9/q&user=me"])
+    files = spark.createDataFrame([(None, None, text)] * 2, "doc_id long, path string, text string")
+    found = candidates(files)
+    assert sorted((r.line, r.value) for r in found.distinct().collect()) == [
+        (0, "tr0ub4dor&3.x"), (1, "correct.horse!battery@staple$"), (2, "abcdefghijklmnopqrstuvwxyz"),
+        (3, "CorrectHorseBatteryStaple"), (8, "Ab3.x-9/q")]
+    known = spark.createDataFrame([("correct",), ("horse",), ("battery",), ("staple",)], "part string")
+    coverage = {r.value: float(r.features[3]) for r in describe(found, known).collect()}
+    assert coverage["correct.horse!battery@staple$"] == 25 / 29 and coverage["tr0ub4dor&3.x"] == 0
