@@ -220,10 +220,15 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the near-duplicates of an earlier document.
 
-    The document with the smallest ``doc_id`` of each component stays, once if
-    its row is repeated.  Rows with a NULL ``doc_id`` stay as they are.
+    The document with the smallest ``doc_id`` of each component stays, once if its row is repeated.  Rows are told
+    apart by a 64-bit hash of ``doc_id`` and text, so different texts under one ``doc_id`` are compared like any
+    others, and so are rows with a NULL ``doc_id``, which come last.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    unnamed = docs.where("doc_id IS NULL")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .select(*docs.columns).unionByName(unnamed))
+    row = F.xxhash64(F.col("doc_id"), F.col("text"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    named = docs.select(row.alias("row"), F.col("doc_id")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (named.join(groups.distinct(), "row").groupBy("component_id").agg(first.alias("first"))
+            .select(F.col("first.row").alias("row")))
+    return (docs.select(F.struct("*").alias("document"), row.alias("row")).join(kept, "row", "left_semi")
+            .dropDuplicates(["row"]).select("document.*"))

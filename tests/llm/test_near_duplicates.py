@@ -77,5 +77,12 @@ def test_one_of_each_group_stays(spark):
     assert kept.where("doc_id IS NULL").count() == 1
 
 
+def test_rows_without_an_id_of_their_own_are_compared(spark):
+    text, other = prose(1, 100), prose(2, 100)
+    rows = [(7, text), (7, other), (None, other), (None, edited(text, 1, 2)), (None, prose(3, 50)), (3, text), (None, None)]
+    kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(3, text), (7, other), (None, prose(3, 50)), (None, None)} and len(kept) == 4
+
+
 def test_no_documents(spark):
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
