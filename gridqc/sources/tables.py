@@ -106,3 +106,31 @@ def read_digests(spark: SparkSession, path: str, schema, model: str | None = Non
         raise FileNotFoundError(f"no stored digests for {model or 'any model'} in [{start}, {end})")
     return df.where(F.col("centroids").isNotNull() & (F.size("centroids") > 0))
 
+
+def read_digest_files(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Digests of all Parquet files anywhere below the folder ``root``, read with ``schema``.
+
+    A damaged file gives the rows in front of the damage, or none; :func:`digest_file_report` names it.
+    """
+    return (spark.read.schema(schema).option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
+            .parquet(root))
+
+
+def digest_file_report(spark: SparkSession, root: str, schema) -> DataFrame:
+    """What can be read of each file below the folder ``root``.
+
+    Returns ``file``, ``bytes``, ``n_rows`` (as the file itself counts them), ``n_read``, ``fingerprint`` (equal for
+    files with equal rows) and ``status``: ``ok``, ``partial``, or ``unreadable`` for a file that gives no row.  An
+    intact file without rows is ``unreadable`` too.
+    """
+    name = F.col("_metadata.file_path").alias("file")
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+              .select(name, F.col("_metadata.file_size").alias("bytes")))
+    digests = read_digest_files(spark, root, schema)
+    # Without columns, rows are counted from the files' footers.
+    stated = digests.select(name).groupBy("file").agg(F.count("*").alias("n_rows"))
+    read = digests.select(name, F.xxhash64(*digests.columns).alias("row")).groupBy("file").agg(
+        F.count("*").alias("n_read"), F.bit_xor("row").alias("fingerprint"))
+    found = listed.join(stated, "file", "left").join(read, "file", "left").fillna(0, ["n_rows", "n_read"])
+    status = (F.when(F.col("n_read") == 0, "unreadable").when(F.col("n_read") < F.col("n_rows"), "partial").otherwise("ok"))
+    return found.select("file", "bytes", "n_rows", "n_read", "fingerprint", status.alias("status"))
