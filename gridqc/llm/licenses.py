@@ -6,6 +6,8 @@ of its own takes the licence of the nearest folder above it that has a licence f
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,37 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
+def _could_match(terms: Column, weights: DataFrame, likeness: float) -> Column:
+    """Whether ``terms`` hold enough of any notice for a cosine of ``likeness``.
+
+    No cosine is above the length of the part of the notice's unit vector that both share.  The number of
+    shared terms is tested first, as it is cheaper.  ``weights`` has a row for each term of each notice.
+    """
+    notices: dict[str, dict[str, float]] = {}
+    for row in weights.select("notice", "term", "weight").collect():
+        notices.setdefault(row["notice"], {})[row["term"]] = row["weight"] ** 2
+    least, enough, telling = likeness ** 2 - 1e-9, F.lit(False), set()
+    for squares in notices.values():
+        total, held = sum(squares.values()), 0.0
+        # The lightest terms alone are not enough, so one of the others has to be there.
+        for term in sorted(squares, key=squares.get):
+            held += squares[term]
+            if held / total >= least:
+                telling.add(term)
+    single = [term for squares in notices.values() if len(squares) == 1 for term in squares]
+    if single:
+        enough = F.arrays_overlap(terms, F.array(*map(F.lit, single)))
+    for squares in (s for s in notices.values() if len(s) > 1):
+        total = sum(squares.values())
+        heaviest = accumulate(sorted(squares.values(), reverse=True))
+        fewest = 1 + sum(reached / total < least for reached in heaviest)
+        shared = F.array_intersect(terms, F.array(*map(F.lit, squares)))
+        parts = F.create_map(*[F.lit(x) for term, square in squares.items() for x in (term, square / total)])
+        enough = enough | ((F.size(shared) >= fewest) & (
+            F.aggregate(shared, F.lit(0.0), lambda held, term: held + F.element_at(parts, term)) >= least))
+    return F.arrays_overlap(terms, F.array(*map(F.lit, sorted(telling)))) & enough
+
+
 def notice_matches(files: DataFrame, notices: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     """Best notice of each file (``path``, ``text``) by the cosine of TF-IDF vectors.
 
@@ -102,13 +135,7 @@ def notice_matches(files: DataFrame, notices: DataFrame, likeness: float = LIKEN
     weights = (terms.groupBy("license", "notice", "term").agg(F.count("*").alias("tf"))
                .join(of_notices, "term", "left").withColumn("weight", F.col("tf") * rarity))
 
-    # A piece with only a notice's most common terms, of a joint length below the limit, cannot reach it.
-    upward = Window.partitionBy("notice").orderBy("weight", "term")
-    whole = Window.partitionBy("notice")
-    telling = (weights.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(upward)
-                                                  / F.sum(F.col("weight") ** 2).over(whole)))
-               .where(F.col("reach") >= likeness).select("term").distinct().collect())
-    likely = (pieces.where(F.arrays_overlap("terms", F.array(*[F.lit(r["term"]) for r in telling])))
+    likely = (pieces.where(_could_match(F.col("terms"), weights, likeness))
               .select("path", "piece", F.explode("terms").alias("term"))
               .groupBy("path", "piece", "term").agg(F.count("*").alias("tf"))
               .join(frequency, "term", "left").withColumn("own", F.col("tf") * rarity))
