@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
 from digest_bounds import check_digest, interpolate
 from gridqc.functions.quantiles import with_digest_quantiles
-from gridqc.operators.tdigest import compress, digest_values, merge_digests
+from gridqc.operators.tdigest import KEY_HASH, _compress_stream, compress, digest_values, merge_digests
 from gridqc.plans import baselines, history
 
 KEYS = ["model", "collection", "variable", "level", "stratum"]
@@ -109,6 +110,33 @@ def test_merge_keeps_weight_and_extremes(spark):
     assert check_digest(centroid_list(merged), merged.vmin, merged.vmax, pooled) == []
 
 
+def test_more_values_than_a_task_buffers(spark):
+    rows = spark.range(0, 900_000, 1, 4)
+    day = F.when(F.col("id") % 3 > 0, F.lit(-1)).otherwise((F.col("id") / 3).cast("long") % 2000)
+    found = {r.day: r for r in digest_values(rows.select(day.alias("day"), F.col("id").alias("value")), ["day"]).collect()}
+    assert len(found) == 2001 and all(r.total_weight == 150 for k, r in found.items() if k >= 0)
+    common = [(float(i), 1.0) for i in range(900_000) if i % 3]
+    assert not check_digest(centroid_list(found[-1]), found[-1].vmin, found[-1].vmax, common)
+
+
+def test_digests_are_returned_before_all_rows_are_read():
+    read = []
+
+    def batches():
+        for day in range(100):
+            read.append(day)
+            points = np.arange(50.0)
+            columns = {"day": np.full(50, day), "mean": points, "weight": np.ones(50), "cmin": points, "cmax": points,
+                       KEY_HASH: np.full(50, day * 7)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    stream = _compress_stream(["day"], 300, lists=True, flush_rows=400)(batches())
+    first = next(stream)
+    assert len(read) < 12
+    days = first["day"].to_pylist() + [d for batch in stream for d in batch["day"].to_pylist()]
+    assert days == list(range(100))
+
+
 def test_daily_digests_meet_their_bound(spark, small_dir):
     rows = baselines.build_daily_digests(spark, small_dir).collect()
     exact = exact_groups(small_dir, "day")
