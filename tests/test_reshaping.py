@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from gridqc.operators.cells import combine_by_coords
 from gridqc.operators.checks import incomplete_rows
 from gridqc.operators.observations import array_rows_to_observations, wide_to_observations
 from gridqc.plans.baselines import build_daily_digests
@@ -45,6 +46,20 @@ def test_incomplete_rows_catch_null_and_nan(spark):
     assert sorted(str(r.k) for r in incomplete_rows(df).collect()) == ["None", "b", "c", "d"]
 
 
+def test_combined_cells_compare_only_rows_that_may_share_a_cell(spark):
+    t = dt.datetime(2024, 2, 15)
+    rows = [("a", None, 0.0, 1.0), ("b", None, -0.0, 2.0), ("b", None, 0.0, None), ("a", 500.0, 0.0, 3.0),
+            ("a", 850.0, 0.0, 4.0), ("a", 850.0, 0.0, 4.0), ("a", None, 1.0, float("nan"))]
+    grid = spark.createDataFrame([("M", "c", "v", t, level, lat, 0.0, path, value) for path, level, lat, value in rows],
+                                 "model string, collection string, variable string, time timestamp, level double, "
+                                 "lat double, lon double, path string, value double")
+    found = combine_by_coords(grid)
+    assert sorted((r.n_rows, r.n_paths, r.n_values, r.min_value, r.max_value, r.conflict) for r in found.collect()) == [
+        (2, 1, 1, 4.0, 4.0, False), (3, 2, 2, 1.0, 2.0, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Expand") < plan.index("LeftSemi")
+
+
 def test_read_digests_prunes_and_requires(spark, small_dir):
     build_daily_digests(spark, small_dir)
     path = table_path(spark, f"daily_digests/{data_tag(small_dir)}")
