@@ -137,6 +137,16 @@ def test_digests_are_returned_before_all_rows_are_read():
     assert days == list(range(100))
 
 
+def test_merging_shuffles_one_row_for_each_digest(spark):
+    stored = spark.createDataFrame([("a", 2.0, 1.0, 2.0, [(1.0, 1.0), (2.0, 1.0)])] * 2,
+                                   "k string, total_weight double, vmin double, vmax double, "
+                                   "centroids array<struct<mean: double, weight: double>>")
+    merged = merge_digests(stored, ["k"])
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()  # later steps stand first
+    assert 0 < plan.index("Generate inline") < plan.index("RepartitionByExpression")
+    assert merged.first().total_weight == 4 and len(merged.first().centroids) >= 2
+
+
 def test_daily_digests_meet_their_bound(spark, small_dir):
     rows = baselines.build_daily_digests(spark, small_dir).collect()
     exact = exact_groups(small_dir, "day")
