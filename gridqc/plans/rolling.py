@@ -105,6 +105,8 @@ def check_recent_history(spark: SparkSession, data_dir: str, days: int = HISTORY
     """
     cells = slice_cells(tables.grid_values(spark, data_dir), tables.model_catalog(spark, data_dir),
                         tables.lat_strata(spark, data_dir), period_rule="day", cadence="day")
+    # Stored, as the days, their digests and the counts are all read from it.
+    cells = store_result(cells.select(*SLICE, "period", "value"), data_dir, "recent_cells")
     tree = digest_tree(spark, table_path(spark, f"digest_tree/{data_tag(data_dir)}"))
     update_tree(tree, cells)
 
