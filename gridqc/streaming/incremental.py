@@ -38,6 +38,10 @@ VIOLATION_DAY_SCHEMA = T.StructType([
 ])
 
 
+# Landed rows that a task sorts by day, on average.
+LANDED_TASK_ROWS = 500_000
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,10 +64,12 @@ def _state_root(spark: SparkSession, name: str, source: str) -> str:
 def land(batch: DataFrame, batch_id: int, landing: str) -> DataFrame:
     """Land a micro-batch under (day, batch id); return the (model, day) pairs it touched.
 
-    The pairs are read from what landed, so the batch itself is computed once.
+    Each task sorts its rows by day, so rows are first counted and dealt out to as many tasks as
+    their number asks for; by day and variable, so that a day becomes a few files.
     """
     rows = batch.withColumn("day", utc_date(F.col("time"))).withColumn("batch", F.lit(batch_id))
-    replace_partitions(rows, landing, ["day", "batch"], gather=False)
+    tasks = batch.count() // LANDED_TASK_ROWS + 1
+    replace_partitions(rows.repartition(tasks, "day", "variable"), landing, ["day", "batch"], gather=False)
     landed = batch.sparkSession.read.schema(rows.schema).parquet(landing)
     return landed.where(F.col("batch") == batch_id).select("model", "day").distinct()
 

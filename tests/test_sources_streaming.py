@@ -12,7 +12,8 @@ from gridqc.functions.keys import KEY
 from gridqc.plans.baselines import slice_digests
 from gridqc.sources import tables
 from gridqc.sources.files import archived_cells, scan_grid
-from gridqc.streaming.incremental import stream_digests_to, streamed_digests
+from gridqc.streaming import incremental
+from gridqc.streaming.incremental import land, stream_digests_to, streamed_digests
 
 
 def test_scan_grid_applies_fill_and_scale(spark):
@@ -72,3 +73,18 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
         return {tuple(r[k] for k in keys): (r.total_weight, r.vmin, r.vmax)
                 for r in df.select(*keys, "total_weight", "vmin", "vmax").collect()}
     assert facts(got) == facts(want)
+
+
+def test_landing_deals_rows_out_by_their_number(spark, tmp_path, monkeypatch):
+    """Rows that come in one partition are sorted by several tasks, and all of them land."""
+    monkeypatch.setattr(incremental, "LANDED_TASK_ROWS", 100)
+    batch = spark.range(0, 1000, numPartitions=1).select(
+        F.lit("m").alias("model"), F.concat(F.lit("v"), F.col("id") % 50).alias("variable"),
+        F.timestamp_seconds(F.lit(1_706_745_600) + F.col("id") % 2 * 86_400).alias("time"), "id")
+    landing = str(tmp_path / "landing")
+    touched = {(r.model, r.day) for r in land(batch, 7, landing).collect()}
+    assert touched == {("m", dt.date(2024, 2, 1)), ("m", dt.date(2024, 2, 2))}
+    landed = spark.read.parquet(landing)
+    assert sorted(r.id for r in landed.select("id").collect()) == list(range(1000))
+    in_file = landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert in_file < 250
