@@ -14,7 +14,8 @@ from gridqc.functions.time import REFERENCE_OFFSETS, add_months, as_date, first_
 from gridqc.operators.checks import baseline_fences
 from gridqc.operators.sizing import join_on_keys, small_side
 from gridqc.operators.stats import exact_quantiles
-from gridqc.plans.baselines import DAY_DIGEST_KEY, distinct_day_digests, month_of_days, slice_digests
+from gridqc.operators.tdigest import digest_values
+from gridqc.plans.baselines import DAY_DIGEST_KEY, distinct_day_digests, month_of_days
 from gridqc.plans.prepare import day_or_month_filter, slice_cells
 from gridqc.plans.report import REPORT_SCHEMA, stored_report
 from gridqc.sinks import log_rows, store_result
@@ -86,13 +87,14 @@ def audit_baselines(spark: SparkSession, data_dir: str, model: str = "FCST9") ->
     grid = tables.grid_values(spark, data_dir).where(F.col("model") == model)
     catalog = tables.model_catalog(spark, data_dir)
     strata = tables.lat_strata(spark, data_dir)
-    daily = slice_digests(grid, catalog, strata, "day").withColumn("tile", F.lit(0).cast("long"))
-    merged = month_of_days(daily)
-    direct = slice_digests(grid, catalog, strata, "month")
-    cells = slice_cells(grid, catalog, strata, period_rule="month")
-    exact = exact_quantiles(cells.where(is_finite(F.col("value"))),
-                            ["model", "period"] + KEY, QUANTILE_GRID)
     keys = ["model", "period"] + KEY
+    cells = slice_cells(grid, catalog, strata, period_rule="day").where(is_finite(F.col("value")))
+    # Stored, as both digests and the exact quantiles are made from it.
+    by_day = store_result(cells.select(*keys, "value"), data_dir, "audited_cells")
+    by_month = by_day.withColumn("period", F.trunc("period", "month"))
+    merged = month_of_days(digest_values(by_day, keys).withColumn("tile", F.lit(0).cast("long")))
+    direct = digest_values(by_month, keys)
+    exact = exact_quantiles(by_month, keys, QUANTILE_GRID)
     p = F.explode(grid_literal()).alias("p")
     a = with_digest_quantiles(merged.select(*keys, "centroids", "vmin", "vmax", p),
                               out="merged_value", p_col="p")
